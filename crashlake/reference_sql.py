@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement reads the landed tables as views named after them
+(``release_files``, ``crash_rows``, ``unit_rows``, ``casualty_rows``) and is
+used by the tests to cross-check the Spark jobs on small data.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
