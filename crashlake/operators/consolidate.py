@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.functions.numbers import read_decimal, whole_number
-from crashlake.operators.releases import Releases
+from crashlake.functions.text import MISSING_TOKENS
+from crashlake.operators.releases import RELEASE_RESOLUTION_CTES, Releases
 from crashlake.schemas import CRASH, ROW_NO, SOURCE_FILE, SPECS, TableSpec
 
 log = logging.getLogger(__name__)
@@ -154,3 +155,61 @@ def consolidate_child(
     spec = SPECS[table_type]
     kept = keep_child_rows(used_child_rows(child_rows, releases, table_type), crash)
     return _finish(dedup_on_available_keys(kept, spec), spec, [c for c in spec.all_columns if c in kept.columns])
+
+
+# Reference SQL (DuckDB) for consolidation, over views named after the landed
+# tables.  ``window`` keep-first here is an independent statement of the rule
+# that the aggregation above implements.
+def _read_cte(name: str, table: str) -> str:
+    tokens = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+    lineage = "EXCLUDE (source_file, row_no)"
+    return (
+        f"{name}_all AS (SELECT source_file, CAST(row_no AS BIGINT) AS row_no, "
+        f"if(COLUMNS(* {lineage}) IN ({tokens}), NULL, COLUMNS(* {lineage})) FROM {table}),\n"
+        f"{name}_empty AS (SELECT source_file, row_no FROM {name}_all WHERE COLUMNS(* {lineage}) IS NULL),\n"
+        f"{name} AS (SELECT * FROM {name}_all ANTI JOIN {name}_empty USING (source_file, row_no))"
+    )
+
+
+_TRIMMED_DECIMAL = r"try_cast(regexp_replace({c}, '^[\s\p{{Zs}}]+|[\s\p{{Zs}}]+$', '', 'g') AS DECIMAL(38,18))"
+
+
+def _whole(c: str) -> str:
+    d = _TRIMMED_DECIMAL.format(c=c)
+    return f"(CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END)"
+
+
+CONSOLIDATION_CTES = RELEASE_RESOLUTION_CTES + ",\n" + ",\n".join([
+    _read_cte("crash_read", "crash_rows"),
+    _read_cte("units_read", "unit_rows"),
+    _read_cte("casualty_read", "casualty_rows"),
+]) + f""",
+crash_owned AS (
+    SELECT k.* FROM crash_read k
+    SEMI JOIN owners o ON o.table_type = 'Crash' AND o.file_name = k.source_file
+                      AND o.year = {_whole('k.year')}
+),
+consolidated_crash AS (
+    SELECT k.* FROM crash_owned k JOIN ranks r ON r.table_type = 'Crash' AND r.file_name = k.source_file
+    QUALIFY row_number() OVER (PARTITION BY k.report_id ORDER BY r.file_rank, k.row_no) = 1
+),
+consolidated_units AS (
+    SELECT u.* FROM units_read u JOIN ranks r ON r.table_type = 'Units' AND r.file_name = u.source_file
+    WHERE EXISTS (SELECT 1 FROM consolidated_crash c WHERE c.report_id IS NOT DISTINCT FROM u.report_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY u.report_id, {_whole('u.unit_no')}, CASE WHEN {_whole('u.unit_no')} IS NULL THEN u.unit_no END
+        ORDER BY r.file_rank, u.row_no) = 1
+),
+consolidated_casualty AS (
+    SELECT u.* FROM casualty_read u JOIN ranks r ON r.table_type = 'Casualty' AND r.file_name = u.source_file
+    WHERE EXISTS (SELECT 1 FROM consolidated_crash c WHERE c.report_id IS NOT DISTINCT FROM u.report_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY u.report_id,
+            {_whole('u.und_unit_number')}, CASE WHEN {_whole('u.und_unit_number')} IS NULL THEN u.und_unit_number END,
+            {_whole('u.casualty_number')}, CASE WHEN {_whole('u.casualty_number')} IS NULL THEN u.casualty_number END
+        ORDER BY r.file_rank, u.row_no) = 1
+)"""
+
+CONSOLIDATED_CRASH_SQL = "WITH" + CONSOLIDATION_CTES + "\nSELECT * FROM consolidated_crash"
+CONSOLIDATED_UNITS_SQL = "WITH" + CONSOLIDATION_CTES + "\nSELECT * FROM consolidated_units"
+CONSOLIDATED_CASUALTY_SQL = "WITH" + CONSOLIDATION_CTES + "\nSELECT * FROM consolidated_casualty"

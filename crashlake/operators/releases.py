@@ -151,3 +151,47 @@ def resolve_releases(release_files: DataFrame, warn: bool = True) -> Releases:
         for r in plan.where(F.col("status") == USED).select("table_type").distinct().limit(len(TABLE_TYPES)).collect()
     )
     return Releases(listed, parsed, owners, plan, used)
+
+
+# Reference SQL (DuckDB) for the release resolution, over a view named
+# ``release_files``.  Used by the tests as an independent statement of the rules.
+RELEASE_RESOLUTION_CTES = r"""
+listed AS (
+    SELECT regexp_extract(file_name, '^.*_DATA_SA_(Crash|Casualty|Units)\.csv$', 1) AS table_type,
+           file_name, folder || '/' || file_name AS path
+    FROM release_files
+    WHERE regexp_full_match(file_name, '.*_DATA_SA_(Crash|Casualty|Units)\.csv')
+),
+parsed AS (
+    SELECT table_type, file_name,
+           coalesce(try_cast(regexp_extract(file_name, '^(20[0-9]{2})-(20[0-9]{2})_', 1) AS INTEGER),
+                    try_cast(regexp_extract(file_name, '^(20[0-9]{2})_', 1) AS INTEGER)) AS range_start,
+           coalesce(try_cast(regexp_extract(file_name, '^(20[0-9]{2})-(20[0-9]{2})_', 2) AS INTEGER),
+                    try_cast(regexp_extract(file_name, '^(20[0-9]{2})_', 1) AS INTEGER)) AS range_end
+    FROM listed
+),
+owners AS (
+    SELECT table_type, CAST(year AS INTEGER) AS year, file_name FROM (
+        SELECT table_type, file_name, range_start, range_end,
+               unnest(range(range_start, range_end + 1)) AS year
+        FROM parsed WHERE range_start <= range_end
+    )
+    QUALIFY row_number() OVER (PARTITION BY table_type, year
+                               ORDER BY range_end DESC, range_start, file_name) = 1
+),
+ranks AS (
+    SELECT table_type, file_name,
+           CAST(row_number() OVER (PARTITION BY table_type ORDER BY min(year), file_name) AS INTEGER) AS file_rank,
+           list_sort(list(year)) AS owned_years
+    FROM owners GROUP BY table_type, file_name
+)"""
+
+RESOLVE_YEAR_OWNER_SQL = "WITH" + RELEASE_RESOLUTION_CTES + "\nSELECT table_type, year, file_name FROM owners"
+
+RELEASE_PLAN_SQL = "WITH" + RELEASE_RESOLUTION_CTES + r"""
+SELECT p.table_type, p.file_name,
+       CASE WHEN r.file_rank IS NULL THEN 'superseded' ELSE 'used' END AS status,
+       coalesce(r.owned_years, CAST([] AS INTEGER[])) AS owned_years,
+       r.file_rank
+FROM parsed p LEFT JOIN ranks r USING (table_type, file_name)
+WHERE p.range_start IS NOT NULL"""
