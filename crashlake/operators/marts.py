@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from crashlake.functions.bands import age_band, vehicle_age_band
-from crashlake.functions.numbers import rate, round_half_away
+from crashlake.functions.numbers import rate
+from crashlake.operators.staging import STAGING_CTES
 
 c = F.col
 
@@ -45,7 +46,8 @@ def _severity_is(value: str) -> Column:
 
 
 def _mean6(col: str) -> Column:
-    return round_half_away(F.avg(c(col).cast(_COORD_DECIMAL)).cast("double"), 6)
+    """Mean of the non-null values, computed and rounded (half away from zero) in decimal."""
+    return F.round(F.avg(c(col).cast(_COORD_DECIMAL)), 6).cast("double")
 
 
 def mart_crash_severity_trends(stg_crash: DataFrame) -> DataFrame:
@@ -209,3 +211,79 @@ MART_ORDER = {
 def ordered(mart: DataFrame, name: str) -> DataFrame:
     """A mart in its stored order."""
     return mart.orderBy(*MART_ORDER[name])
+
+
+# Reference SQL (DuckDB) for the marts, building on the staging CTEs.
+def _rate(x: str, n: str, d: int) -> str:
+    return f"round(CAST({x} AS DOUBLE) * 100.0 / nullif(CAST({n} AS DOUBLE), 0), {d})"
+
+
+_OUTCOME_SQL = ", ".join(f"CAST(sum({o}) AS BIGINT) AS {o}" for o in OUTCOMES)
+
+SEVERITY_TRENDS_SQL = "WITH" + STAGING_CTES + f"""
+SELECT crash_year, csef_severity, count(*) AS total_crashes, {_OUTCOME_SQL},
+       count_if(dui_involved) AS dui_crashes, count_if(drugs_involved) AS drug_crashes,
+       {_rate('count_if(dui_involved)', 'count(*)', 2)} AS dui_rate_pct,
+       {_rate('count_if(drugs_involved)', 'count(*)', 2)} AS drug_rate_pct
+FROM stg_crash WHERE crash_year IS NOT NULL AND csef_severity IS NOT NULL
+GROUP BY crash_year, csef_severity"""
+
+HIGH_RISK_LOCATIONS_SQL = "WITH" + STAGING_CTES + f"""
+SELECT suburb, lga_name, postcode, count(*) AS total_crashes, {_OUTCOME_SQL},
+       count_if(csef_severity = '4: Fatal') AS fatal_crashes, count_if(csef_severity = '3: SI') AS serious_injury_crashes,
+       count_if(csef_severity = '2: MI') AS minor_injury_crashes, count_if(csef_severity = '1: PDO') AS pdo_crashes,
+       {_rate('sum(total_fatalities)', 'count(*)', 3)} AS fatality_rate_pct,
+       {_rate('count_if(dui_involved)', 'count(*)', 2)} AS dui_rate_pct,
+       round(avg(longitude), 6) AS avg_longitude, round(avg(latitude), 6) AS avg_latitude
+FROM stg_crash WHERE suburb IS NOT NULL AND lga_name IS NOT NULL
+GROUP BY suburb, lga_name, postcode"""
+
+CONDITIONS_ANALYSIS_SQL = "WITH" + STAGING_CTES + f"""
+SELECT weather_condition, road_surface, moisture_condition, day_or_night, speed_limit,
+       count(*) AS total_crashes, {_OUTCOME_SQL},
+       count_if(csef_severity = '4: Fatal') AS fatal_crashes, count_if(csef_severity = '3: SI') AS serious_injury_crashes,
+       {_rate('sum(total_fatalities)', 'count(*)', 3)} AS fatality_rate_pct,
+       {_rate('sum(total_serious_injuries)', 'count(*)', 3)} AS serious_injury_rate_pct,
+       count_if(dui_involved) AS dui_crashes, count_if(drugs_involved) AS drug_crashes
+FROM stg_crash WHERE weather_condition IS NOT NULL AND road_surface IS NOT NULL
+GROUP BY weather_condition, road_surface, moisture_condition, day_or_night, speed_limit"""
+
+_AGE_GROUP_SQL = """CASE WHEN age IS NULL THEN 'Unknown' WHEN age < 18 THEN 'Under 18' WHEN age <= 25 THEN '18–25'
+         WHEN age <= 39 THEN '26–39' WHEN age <= 59 THEN '40–59' WHEN age <= 74 THEN '60–74' ELSE '75+' END"""
+
+
+def _demographics_sql(fixed: bool) -> str:
+    belt = "upper(seat_belt) IN ('NOT WORN', 'UNKNOWN')" if fixed else "upper(seat_belt) IN ('Not Worn', 'Unknown')"
+    return "WITH" + STAGING_CTES + f""",
+joined AS (
+    SELECT s.*, c.csef_severity, c.crash_year, c.crash_type FROM stg_casualty s
+    LEFT JOIN stg_crash c ON s.report_id = c.report_id
+)
+SELECT crash_year, {_AGE_GROUP_SQL} AS age_group, sex, casualty_type, injury_extent, csef_severity,
+       count(*) AS total_casualties, count_if(hospitalised) AS hospitalised_count,
+       {_rate('count_if(hospitalised)', 'count(*)', 2)} AS hospitalisation_rate_pct,
+       count(*) FILTER (WHERE {belt}) AS no_seatbelt_count, count_if(thrown_out) AS thrown_out_count
+FROM joined WHERE sex IS NOT NULL AND casualty_type IS NOT NULL
+GROUP BY ALL"""
+
+
+CASUALTY_DEMOGRAPHICS_SQL = _demographics_sql(False)
+CASUALTY_DEMOGRAPHICS_FIXED_SQL = _demographics_sql(True)
+
+VEHICLE_ANALYSIS_SQL = "WITH" + STAGING_CTES + f""",
+joined AS (
+    SELECT u.*, c.csef_severity, c.crash_year, c.crash_type, c.dui_involved, c.drugs_involved FROM stg_units u
+    LEFT JOIN stg_crash c ON u.report_id = c.report_id
+)
+SELECT crash_year, unit_type,
+       CASE WHEN vehicle_year IS NULL THEN 'Unknown' WHEN 2024 - vehicle_year <= 2 THEN '0–2 years'
+            WHEN 2024 - vehicle_year <= 5 THEN '3–5 years' WHEN 2024 - vehicle_year <= 10 THEN '6–10 years'
+            WHEN 2024 - vehicle_year <= 20 THEN '11–20 years' ELSE '20+ years' END AS vehicle_age_group,
+       csef_severity, count(*) AS total_units_involved, CAST(sum(casualties_in_unit) AS BIGINT) AS total_casualties,
+       count_if(rolled_over) AS rollover_count, count_if(caught_fire) AS fire_count,
+       {_rate('count_if(rolled_over)', 'count(*)', 3)} AS rollover_rate_pct,
+       {_rate('count_if(caught_fire)', 'count(*)', 3)} AS fire_rate_pct,
+       count_if(dui_involved) AS dui_involved_units, count_if(drugs_involved) AS drug_involved_units,
+       count_if(is_towing) AS towing_count
+FROM joined WHERE crash_year IS NOT NULL AND unit_type IS NOT NULL
+GROUP BY ALL"""

@@ -20,6 +20,7 @@ from crashlake.functions.numbers import (
     strict_int_ok,
 )
 from crashlake.functions.text import hospital_name, hospitalised, yes_flag
+from crashlake.operators.consolidate import CONSOLIDATION_CTES
 from crashlake.schemas import CASUALTY, CRASH, ROW_NO, SOURCE_FILE, STRICT_COLUMNS, UNITS
 
 c = F.col
@@ -133,3 +134,60 @@ def strict_cast_violations(raw: DataFrame, table_type: str) -> DataFrame:
 
 
 STAGING = {CRASH: stg_crash, UNITS: stg_units, CASUALTY: stg_casualty}
+
+
+# Reference SQL (DuckDB) for staging, building on the consolidation CTEs.
+def _int(c: str) -> str:
+    return (f"CAST(round(try_cast(regexp_replace({c}, '^[\\s\\p{{Zs}}]+|[\\s\\p{{Zs}}]+$', '', 'g') "
+            f"AS DECIMAL(38,18))) AS INTEGER)")
+
+
+def _flag(c: str) -> str:
+    return f"coalesce({c} IN ('Y', 'y'), false)"
+
+
+def _month(c: str) -> str:
+    names = "['january','february','march','april','may','june','july','august','september','october','november','december']"
+    abbreviations = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+    trimmed = f"regexp_replace({c}, '^\\p{{Zs}}+|\\p{{Zs}}+$', '', 'g')"
+    key = f"lower({trimmed})"
+    return (f"CAST(coalesce(nullif(list_position({names}, {key}), 0), "
+            f"nullif(list_position({abbreviations}, {key}), 0), {_int(trimmed)}) AS INTEGER)")
+
+
+STAGING_CTES = CONSOLIDATION_CTES + f""",
+stg_crash AS (
+    SELECT report_id, stats_area, suburb, postcode, lga_name,
+           CAST(trim(accloc_x) AS DOUBLE) AS longitude, CAST(trim(accloc_y) AS DOUBLE) AS latitude,
+           position_type, unique_loc, {_int('year')} AS crash_year, {_month('month')} AS crash_month,
+           month AS crash_month_name, {_int('day')} AS crash_day, time AS crash_time, crash_date_time,
+           csef_severity, crash_type, daynight AS day_or_night, unit_resp AS responsible_unit,
+           {_int('area_speed')} AS speed_limit, road_surface, moisture_cond AS moisture_condition,
+           weather_cond AS weather_condition, horizontal_align, vertical_align, other_feat AS other_feature,
+           traffic_ctrls AS traffic_controls, {_flag('dui_involved')} AS dui_involved,
+           {_flag('drugs_involved')} AS drugs_involved, {_int('total_units')} AS total_units,
+           {_int('total_cas')} AS total_casualties, {_int('total_fats')} AS total_fatalities,
+           {_int('total_si')} AS total_serious_injuries, {_int('total_mi')} AS total_minor_injuries, entity_code
+    FROM consolidated_crash WHERE report_id IS NOT NULL
+),
+stg_units AS (
+    SELECT report_id, {_int('unit_no')} AS unit_number, unit_type, {_int('veh_year')} AS vehicle_year,
+           veh_reg_state AS vehicle_reg_state, postcode AS driver_postcode, sex AS driver_sex,
+           {_int('age')} AS driver_age, lic_state AS licence_state, licence_class, licence_type,
+           direction_of_travel, unit_movement, {_int('number_occupants')} AS number_occupants,
+           {_int('no_of_cas')} AS casualties_in_unit, {_flag('towing')} AS is_towing,
+           {_flag('rollover')} AS rolled_over, {_flag('fire')} AS caught_fire
+    FROM consolidated_units WHERE report_id IS NOT NULL
+),
+stg_casualty AS (
+    SELECT report_id, {_int('und_unit_number')} AS unit_number, {_int('casualty_number')} AS casualty_number,
+           casualty_type, sex, {_int('age')} AS age, injury_extent, position_in_veh AS position_in_vehicle,
+           seat_belt, helmet, {_flag('thrown_out')} AS thrown_out,
+           nullif(regexp_replace(hospital, '^\\p{{Zs}}+|\\p{{Zs}}+$', '', 'g'), '') IS NOT NULL AS hospitalised,
+           nullif(regexp_replace(hospital, '^\\p{{Zs}}+|\\p{{Zs}}+$', '', 'g'), '') AS hospital_name
+    FROM consolidated_casualty WHERE report_id IS NOT NULL
+)"""
+
+STAGED_CRASH_SQL = "WITH" + STAGING_CTES + "\nSELECT * FROM stg_crash"
+STAGED_UNITS_SQL = "WITH" + STAGING_CTES + "\nSELECT * FROM stg_units"
+STAGED_CASUALTY_SQL = "WITH" + STAGING_CTES + "\nSELECT * FROM stg_casualty"
