@@ -198,19 +198,19 @@ def mart_vehicle_analysis(units: DataFrame, as_of: int = 2024) -> DataFrame:
     )
 
 
-# Stored order of each mart; nulls last in both directions.
+# Stored order of each mart as (column, descending); nulls last in both directions.
 MART_ORDER = {
-    "mart_crash_severity_trends": [c("crash_year").asc_nulls_last(), c("csef_severity").asc_nulls_last()],
-    "mart_high_risk_locations": [c("total_fatalities").desc_nulls_last(), c("total_crashes").desc_nulls_last()],
-    "mart_conditions_analysis": [c("total_fatalities").desc_nulls_last(), c("total_crashes").desc_nulls_last()],
-    "mart_casualty_demographics": [c("crash_year").asc_nulls_last(), c("total_casualties").desc_nulls_last()],
-    "mart_vehicle_analysis": [c("crash_year").asc_nulls_last(), c("total_units_involved").desc_nulls_last()],
+    "mart_crash_severity_trends": [("crash_year", False), ("csef_severity", False)],
+    "mart_high_risk_locations": [("total_fatalities", True), ("total_crashes", True)],
+    "mart_conditions_analysis": [("total_fatalities", True), ("total_crashes", True)],
+    "mart_casualty_demographics": [("crash_year", False), ("total_casualties", True)],
+    "mart_vehicle_analysis": [("crash_year", False), ("total_units_involved", True)],
 }
 
 
 def ordered(mart: DataFrame, name: str) -> DataFrame:
     """A mart in its stored order."""
-    return mart.orderBy(*MART_ORDER[name])
+    return mart.orderBy(*[c(k).desc_nulls_last() if desc else c(k).asc_nulls_last() for k, desc in MART_ORDER[name]])
 
 
 # Reference SQL (DuckDB) for the marts, building on the staging CTEs.
@@ -222,18 +222,18 @@ _OUTCOME_SQL = ", ".join(f"CAST(sum({o}) AS BIGINT) AS {o}" for o in OUTCOMES)
 
 SEVERITY_TRENDS_SQL = "WITH" + STAGING_CTES + f"""
 SELECT crash_year, csef_severity, count(*) AS total_crashes, {_OUTCOME_SQL},
-       count_if(dui_involved) AS dui_crashes, count_if(drugs_involved) AS drug_crashes,
-       {_rate('count_if(dui_involved)', 'count(*)', 2)} AS dui_rate_pct,
-       {_rate('count_if(drugs_involved)', 'count(*)', 2)} AS drug_rate_pct
+       count(*) FILTER (WHERE dui_involved) AS dui_crashes, count(*) FILTER (WHERE drugs_involved) AS drug_crashes,
+       {_rate('count(*) FILTER (WHERE dui_involved)', 'count(*)', 2)} AS dui_rate_pct,
+       {_rate('count(*) FILTER (WHERE drugs_involved)', 'count(*)', 2)} AS drug_rate_pct
 FROM stg_crash WHERE crash_year IS NOT NULL AND csef_severity IS NOT NULL
 GROUP BY crash_year, csef_severity"""
 
 HIGH_RISK_LOCATIONS_SQL = "WITH" + STAGING_CTES + f"""
 SELECT suburb, lga_name, postcode, count(*) AS total_crashes, {_OUTCOME_SQL},
-       count_if(csef_severity = '4: Fatal') AS fatal_crashes, count_if(csef_severity = '3: SI') AS serious_injury_crashes,
-       count_if(csef_severity = '2: MI') AS minor_injury_crashes, count_if(csef_severity = '1: PDO') AS pdo_crashes,
+       count(*) FILTER (WHERE csef_severity = '4: Fatal') AS fatal_crashes, count(*) FILTER (WHERE csef_severity = '3: SI') AS serious_injury_crashes,
+       count(*) FILTER (WHERE csef_severity = '2: MI') AS minor_injury_crashes, count(*) FILTER (WHERE csef_severity = '1: PDO') AS pdo_crashes,
        {_rate('sum(total_fatalities)', 'count(*)', 3)} AS fatality_rate_pct,
-       {_rate('count_if(dui_involved)', 'count(*)', 2)} AS dui_rate_pct,
+       {_rate('count(*) FILTER (WHERE dui_involved)', 'count(*)', 2)} AS dui_rate_pct,
        round(avg(longitude), 6) AS avg_longitude, round(avg(latitude), 6) AS avg_latitude
 FROM stg_crash WHERE suburb IS NOT NULL AND lga_name IS NOT NULL
 GROUP BY suburb, lga_name, postcode"""
@@ -241,10 +241,10 @@ GROUP BY suburb, lga_name, postcode"""
 CONDITIONS_ANALYSIS_SQL = "WITH" + STAGING_CTES + f"""
 SELECT weather_condition, road_surface, moisture_condition, day_or_night, speed_limit,
        count(*) AS total_crashes, {_OUTCOME_SQL},
-       count_if(csef_severity = '4: Fatal') AS fatal_crashes, count_if(csef_severity = '3: SI') AS serious_injury_crashes,
+       count(*) FILTER (WHERE csef_severity = '4: Fatal') AS fatal_crashes, count(*) FILTER (WHERE csef_severity = '3: SI') AS serious_injury_crashes,
        {_rate('sum(total_fatalities)', 'count(*)', 3)} AS fatality_rate_pct,
        {_rate('sum(total_serious_injuries)', 'count(*)', 3)} AS serious_injury_rate_pct,
-       count_if(dui_involved) AS dui_crashes, count_if(drugs_involved) AS drug_crashes
+       count(*) FILTER (WHERE dui_involved) AS dui_crashes, count(*) FILTER (WHERE drugs_involved) AS drug_crashes
 FROM stg_crash WHERE weather_condition IS NOT NULL AND road_surface IS NOT NULL
 GROUP BY weather_condition, road_surface, moisture_condition, day_or_night, speed_limit"""
 
@@ -260,9 +260,9 @@ joined AS (
     LEFT JOIN stg_crash c ON s.report_id = c.report_id
 )
 SELECT crash_year, {_AGE_GROUP_SQL} AS age_group, sex, casualty_type, injury_extent, csef_severity,
-       count(*) AS total_casualties, count_if(hospitalised) AS hospitalised_count,
-       {_rate('count_if(hospitalised)', 'count(*)', 2)} AS hospitalisation_rate_pct,
-       count(*) FILTER (WHERE {belt}) AS no_seatbelt_count, count_if(thrown_out) AS thrown_out_count
+       count(*) AS total_casualties, count(*) FILTER (WHERE hospitalised) AS hospitalised_count,
+       {_rate('count(*) FILTER (WHERE hospitalised)', 'count(*)', 2)} AS hospitalisation_rate_pct,
+       count(*) FILTER (WHERE {belt}) AS no_seatbelt_count, count(*) FILTER (WHERE thrown_out) AS thrown_out_count
 FROM joined WHERE sex IS NOT NULL AND casualty_type IS NOT NULL
 GROUP BY ALL"""
 
@@ -280,10 +280,10 @@ SELECT crash_year, unit_type,
             WHEN 2024 - vehicle_year <= 5 THEN '3–5 years' WHEN 2024 - vehicle_year <= 10 THEN '6–10 years'
             WHEN 2024 - vehicle_year <= 20 THEN '11–20 years' ELSE '20+ years' END AS vehicle_age_group,
        csef_severity, count(*) AS total_units_involved, CAST(sum(casualties_in_unit) AS BIGINT) AS total_casualties,
-       count_if(rolled_over) AS rollover_count, count_if(caught_fire) AS fire_count,
-       {_rate('count_if(rolled_over)', 'count(*)', 3)} AS rollover_rate_pct,
-       {_rate('count_if(caught_fire)', 'count(*)', 3)} AS fire_rate_pct,
-       count_if(dui_involved) AS dui_involved_units, count_if(drugs_involved) AS drug_involved_units,
-       count_if(is_towing) AS towing_count
+       count(*) FILTER (WHERE rolled_over) AS rollover_count, count(*) FILTER (WHERE caught_fire) AS fire_count,
+       {_rate('count(*) FILTER (WHERE rolled_over)', 'count(*)', 3)} AS rollover_rate_pct,
+       {_rate('count(*) FILTER (WHERE caught_fire)', 'count(*)', 3)} AS fire_rate_pct,
+       count(*) FILTER (WHERE dui_involved) AS dui_involved_units, count(*) FILTER (WHERE drugs_involved) AS drug_involved_units,
+       count(*) FILTER (WHERE is_towing) AS towing_count
 FROM joined WHERE crash_year IS NOT NULL AND unit_type IS NOT NULL
 GROUP BY ALL"""

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.operators.small import localize
+from crashlake.operators.small import collect_small, localize
 from crashlake.schemas import TABLE_TYPES
 
 log = logging.getLogger(__name__)
@@ -137,19 +137,28 @@ class Releases:
 def resolve_releases(release_files: DataFrame, warn: bool = True) -> Releases:
     """Resolve ownership and read order from the folder listing.
 
-    The four small tables are computed once and kept as local relations, so
-    every later join broadcasts them instead of re-reading the listing.
+    Year owners and the read plan are computed once and kept as small local
+    relations (after a size check), so every later join broadcasts them
+    instead of re-reading the listing.  The listing and parsed ranges stay
+    lazy; they are cheap to recompute where a job reports them.
     """
-    listed = localize(list_release_files(release_files), "release listing")
-    if warn:
-        warn_missing_types(listed)
-    parsed = localize(parse_release_range(listed), "parsed releases")
+    listed = list_release_files(release_files)
+    parsed = parse_release_range(listed)
     owners = localize(resolve_year_owner(parsed), "year owners")
-    plan = localize(release_plan(parsed, owners), "release plan")
-    used = frozenset(
-        r.table_type
-        for r in plan.where(F.col("status") == USED).select("table_type").distinct().limit(len(TABLE_TYPES)).collect()
-    )
+    plan_rows = collect_small(release_plan(parsed, owners), "release plan")
+    if plan_rows is None:
+        plan = release_plan(parsed, owners)
+        used = frozenset(
+            r.table_type for r in plan.where(F.col("status") == USED).select("table_type").distinct().collect()
+        )
+    else:
+        plan = F.broadcast(release_files.sparkSession.createDataFrame(plan_rows, release_plan(parsed, owners).schema))
+        used = frozenset(r.table_type for r in plan_rows if r.status == USED)
+    if warn:
+        listed_types = {r.table_type for r in plan_rows} if plan_rows is not None else None
+        for t in TABLE_TYPES:
+            if listed_types is not None and t not in listed_types:
+                log.warning("no parsed release files for table type %s", t)
     return Releases(listed, parsed, owners, plan, used)
 
 
