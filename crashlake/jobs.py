@@ -8,6 +8,7 @@ and builds one lazy plan; nothing is collected except the release listing.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from crashlake.functions.text import hospital_name, hospitalised, release_tag as
 from crashlake.operators import marts as M
 from crashlake.operators import quality as Q
 from crashlake.operators import reports as R
+from crashlake.operators import sketches
 from crashlake.operators.consolidate import keep_owned_years as keep_owned_years_op
 from crashlake.operators.consolidate import orphan_rows, row_year, used_child_rows
 from crashlake.operators.releases import list_release_files as list_release_files_op
@@ -30,8 +32,11 @@ from crashlake.operators.releases import warn_missing_types
 from crashlake.operators.staging import strict_cast_violations as strict_cast_violations_op
 from crashlake.plans.layers import Layers
 from crashlake.schemas import CASUALTY, CRASH, FLAG_COLUMNS, LENIENT_COLUMNS, ROW_NO, SOURCE_FILE, TABLE_TYPES, UNITS
+from crashlake.sources import archives, portal
 from crashlake.sources.landing import Landing
 
+log = logging.getLogger(__name__)
+
 c = F.col
 
 
@@ -331,3 +336,50 @@ def check_units_per_crash(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.quality_report(layers(spark, root).relations())
+
+
+# ---------------------------------------------------------------- portal pages and archives
+
+def resource_links(spark: SparkSession, root: str) -> DataFrame:
+    return portal.resource_links(Landing(spark, root).portal_pages())
+
+
+def new_resources(spark: SparkSession, root: str) -> DataFrame:
+    landing = Landing(spark, root)
+    return portal.new_resources(portal.resource_links(landing.portal_pages()), landing.release_files())
+
+
+def refresh_portal_resources(spark: SparkSession, root: str) -> DataFrame:
+    """The files to fetch: each new linked file once, with the newest page's link."""
+    landing = Landing(spark, root)
+    return portal.files_to_fetch(landing.portal_pages(), landing.release_files())
+
+
+def unzip_archives(spark: SparkSession, root: str) -> DataFrame:
+    records = archives.unzip_archives(Landing(spark, root).release_archives())
+    archives.log_unreadable(records)
+    return records
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    headers = archives.normalize_headers(archives.unzip_archives(Landing(spark, root).release_archives()))
+    for r in archives.header_collisions(headers).limit(1000).collect():
+        log.warning("archive %s member %s is invalid: several headers normalise to %s",
+                    r.archive_id, r.member, r.column_name)
+    return headers
+
+
+def read_release_csv(spark: SparkSession, root: str) -> DataFrame:
+    records = archives.unzip_archives(Landing(spark, root).release_archives())
+    return archives.read_release_csv(records, archives.normalize_headers(records))
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_reports_per_release(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and an estimate of distinct report ids per release file (HyperLogLog++, 1% error)."""
+    return sketches.approx_distinct_per_file(Landing(spark, root).rows(CRASH))
+
+
+def approx_top_suburbs(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.top_suburbs(layers(spark, root).stg_crash)
