@@ -30,10 +30,12 @@ from crashlake.operators.releases import list_release_files as list_release_file
 from crashlake.operators.releases import parse_release_range as parse_release_range_op
 from crashlake.operators.releases import warn_missing_types
 from crashlake.operators.staging import strict_cast_violations as strict_cast_violations_op
+from crashlake.plans import build, dashboard, ingest, recovery
 from crashlake.plans.layers import Layers
 from crashlake.schemas import CASUALTY, CRASH, FLAG_COLUMNS, LENIENT_COLUMNS, ROW_NO, SOURCE_FILE, TABLE_TYPES, UNITS
 from crashlake.sources import archives, portal
 from crashlake.sources.landing import Landing
+from crashlake.sources.store import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -383,3 +385,34 @@ def approx_distinct_reports_per_release(spark: SparkSession, root: str) -> DataF
 
 def approx_top_suburbs(spark: SparkSession, root: str) -> DataFrame:
     return sketches.top_suburbs(layers(spark, root).stg_crash)
+
+
+# ---------------------------------------------------------------- runs that store tables
+
+def ingest_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidate and store the raw tables in a fresh workspace; one audit row per type."""
+    return ingest.ingest_releases(Landing(spark, root), Workspace.fresh(spark, "ingest"))
+
+
+def build_models(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, then build staging views, checks and stored marts; one row per model."""
+    store = Workspace.fresh(spark, "build")
+    ingest.ingest_releases(Landing(spark, root), store)
+    models, _checks = build.build_models(store)
+    return models
+
+
+def dashboard_refresh(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    store = Workspace.fresh(spark, "dashboard")
+    ingest.ingest_releases(Landing(spark, root), store)
+    return dashboard.dashboard_refresh(store, lo, hi)
+
+
+def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Stop after Crash is stored, rerun everything, and fingerprint the stored tables."""
+    landing = Landing(spark, root)
+    store = Workspace.fresh(spark, "rerun")
+    stopped = Layers(landing)
+    store.save(stopped.raw_crash, "raw_crash")
+    recovery.run_all(landing, store)
+    return recovery.table_fingerprints(store)

@@ -184,6 +184,9 @@ def check_units_per_crash(stg_units: DataFrame, stg_crash: DataFrame,
 # ---------------------------------------------------------------- report
 
 REPORT_COLUMNS = ("check_type", "relation", "column_name", "severity", "failures", "status")
+REPORT_COLUMNS_SCHEMA = (
+    "check_type string, relation string, column_name string, severity string, failures long, status string"
+)
 
 
 def _row(check_type: str, relation: str, column: str | None, failures: Column, source: DataFrame) -> DataFrame:
@@ -233,11 +236,11 @@ def staging_checks(rel: Relations) -> DataFrame:
     return _with_status(reduce(DataFrame.unionByName, parts))
 
 
-def mart_checks(rel: Relations) -> DataFrame:
+def mart_checks(rel: Relations, marts: tuple[str, ...] = MART_RELATIONS) -> DataFrame:
     """The checks that read the marts (run after marts are built)."""
-    parts = [_not_null_rows(rel, MART_RELATIONS)]
+    parts = [_not_null_rows(rel, marts)]
     for (r, k), values in ACCEPTED.items():
-        if r.startswith("mart_"):
+        if r in marts:
             parts.append(_row("accepted_values", r, k, F.count(F.lit(1)), _accepted(rel, r, k, values)))
     return _with_status(reduce(DataFrame.unionByName, parts))
 
