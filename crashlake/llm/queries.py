@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import secret_scan, url_rules
+from crashlake.llm import near_duplicates, secret_scan, url_rules
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -41,3 +41,9 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(line(base), 256).alias("base_sha256"), line(spans).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
