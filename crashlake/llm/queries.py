@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import near_duplicates, secret_scan, url_rules
+from crashlake.llm import near_duplicates, piece_tokenizer, quality, secret_scan, url_rules
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -16,6 +18,10 @@ URL_RULES = [
     ("block", "net", "/fr/"),
 ]
 
+#: From this score on, a text counts as good.
+GOOD_SCORE = 0.3
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -47,3 +53,37 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def remainder(doc_id: Column, parts: int) -> Column:
+    """The part that a document falls in when its id, as text, deals all into ``parts``."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % parts
+
+
+def quality_model(spark: SparkSession, root: str) -> quality.QualityModel:
+    """The model learnt from the labels outside the held-out fifth."""
+    labels = _table(spark, root, "labels").where(remainder(F.col("doc_id"), 5) != 0)
+    return quality.fit_quality(_table(spark, root, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How good the text of every document is."""
+    scored = quality.score_quality(_table(spark, root, "documents").select("doc_id", "text"), quality_model(spark, root))
+    return scored.select(
+        "doc_id", F.coalesce(remainder(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"),
+        F.col("quality_score").alias("score"), (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the token ids of every document and of the text they stand for."""
+    done = piece_tokenizer.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), piece_model())
+    return done.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
