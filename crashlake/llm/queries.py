@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import near_duplicates, piece_tokenizer, quality, secret_scan, url_rules
+from crashlake.llm import decontamination, near_duplicates, piece_tokenizer, quality, secret_scan, url_rules
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -87,3 +87,12 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark."""
+    found = decontamination.benchmark_overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
