@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import decontamination, near_duplicates, piece_tokenizer, quality, secret_scan, url_rules
+from crashlake.llm import decontamination, licences, near_duplicates, piece_tokenizer, quality, secret_scan, url_rules
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -96,3 +96,9 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licence families that every document has notices of."""
+    docs = _table(spark, root, "documents")
+    return licences.document_licences(docs, licences.fit_licences(docs))

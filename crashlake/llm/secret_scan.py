@@ -15,6 +15,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlake.llm.storage import literal_table
+
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 _GAP = "\0"
 _MOST_SPELLINGS = 200
@@ -90,7 +92,7 @@ def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """For each ``doc_id`` whose trigrams satisfy a rule's query, the ``kinds`` of those rules."""
     queries = [(r.kind, n, x, i, len(part)) for r in rules for n, part in enumerate(trigram_query(r.pattern)) for i, x in enumerate(sorted(part))]
-    terms = docs.sparkSession.createDataFrame(queries, "kind string, part int, trigram string, place int, size int")
+    terms = literal_table(docs.sparkSession, queries, ["kind", "part", "trigram", "place", "size"])
     return (
         postings(docs, sorted({x[2] for x in queries}))
         .join(terms, "trigram")
