@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import decontamination, licences, near_duplicates, piece_tokenizer, quality, secret_scan, url_rules
+from crashlake.llm import decontamination, licences, near_duplicates, piece_tokenizer, quality, secret_scan, url_rules, vector_links
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -102,3 +102,8 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """The licence families that every document has notices of."""
     docs = _table(spark, root, "documents")
     return licences.document_licences(docs, licences.fit_licences(docs))
+
+
+def embedding_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of near-equal embedding vectors."""
+    return vector_links.vector_links(_table(spark, root, "embeddings"))
