@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import decontamination, licences, near_duplicates, piece_tokenizer, quality, secret_scan, url_rules, vector_links
+from crashlake.llm import context_tree, decontamination, licences, near_duplicates, piece_tokenizer, quality, secret_scan, url_rules, vector_links
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -107,3 +107,9 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def embedding_links(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of near-equal embedding vectors."""
     return vector_links.vector_links(_table(spark, root, "embeddings"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document's text is, by a model of six sevenths of them."""
+    found = context_tree.score_texts(_table(spark, root, "documents"), remainder(F.col("doc_id"), 7) != 2)
+    return found.withColumn("held_out", F.coalesce(remainder(F.col("doc_id"), 7) == 2, F.lit(False)))

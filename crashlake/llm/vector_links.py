@@ -22,8 +22,8 @@ from crashlake.llm.storage import stored
 #: Codewords for either half; a filter is one of each.
 CODEWORDS = 24
 #: How far along a filter's direction a vector must reach, in standard deviations
-#: of a random vector's reach. A vector passes about one filter in forty.
-REACH = 1.9
+#: of a random vector's reach. A vector passes about one filter in fifteen.
+REACH = 1.5
 #: Vectors that share a filter are compared in blocks of about this size.
 BLOCK = 1500
 
