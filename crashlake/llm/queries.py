@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import context_tree, decontamination, licences, near_duplicates, piece_tokenizer, quality, secret_scan, url_rules, vector_links
+from crashlake.llm import context_tree, decontamination, licences, near_duplicates, piece_tokenizer, quality, repeated_passages, secret_scan, url_rules, vector_links
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -113,3 +113,9 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document's text is, by a model of six sevenths of them."""
     found = context_tree.score_texts(_table(spark, root, "documents"), remainder(F.col("doc_id"), 7) != 2)
     return found.withColumn("held_out", F.coalesce(remainder(F.col("doc_id"), 7) == 2, F.lit(False)))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere."""
+    found = repeated_passages.remove_repeats(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

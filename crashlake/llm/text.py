@@ -70,7 +70,9 @@ def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int
 
 
 @lru_cache(maxsize=1)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base of rolling hashes, and of its inverse."""
+
     def of(base: int) -> np.ndarray:
         powers = np.full(length, base, np.uint64)
         powers[0] = 1
@@ -96,7 +98,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPAC
     first[edges] = within[edges]
     last[edges - 1] = within[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTERS[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
