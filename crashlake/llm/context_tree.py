@@ -25,7 +25,7 @@ from crashlake.llm import text
 from crashlake.llm.storage import stored
 
 #: Bytes of context.
-DEPTH = 5
+DEPTH = 4
 #: Ends each text; no UTF-8 text holds this byte.
 END = 0xFF
 BLOCK_BYTES = 28 << 20

@@ -99,7 +99,7 @@ def repeated_spans(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.
         keys = keys << np.uint64(8) | padded[i : i + size]
     span, ranks = 8, []
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ordered = keys[order]
         rank = np.empty(size, np.int32)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
