@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm.storage import stored
 
 
+def least_reached(linked: np.ndarray) -> np.ndarray:
+    """The least row that each row of a small symmetric matrix of links reaches."""
+    root = np.arange(len(linked))
+    while True:
+        least = np.minimum(root, np.where(linked, root[None, :], len(root)).min(axis=1, initial=len(root)))
+        least = least[least]
+        if (least == root).all():
+            return root
+        root = least
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the least node around it."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

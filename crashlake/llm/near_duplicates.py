@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm import text
-from crashlake.llm.graph import components
+from crashlake.llm.graph import components, least_reached
 from crashlake.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 #: of 0.75 misses all 144 tables with a probability of 1 in 10,000.
 SIDE_KEYS = 12
 KEY_HASHES = 2
+#: Sets that share a key are compared in blocks of about this size.
+BLOCK = 1000
 
 
 def row_key() -> Column:
@@ -70,27 +72,69 @@ def profiles(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), "text").mapInArrow(lambda x: _profiles(x, False), schema)
 
 
-def shared_cells(sets: DataFrame) -> DataFrame:
-    """The table cells (``cell``, ``print``, ``support``) in which different sets meet.
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """The keys of each set that other sets have too: ``print``, ``left``, ``right`` and ``support``.
 
-    Only keys that two sets share are paired, since no other cell can hold two.
-    ``support`` tells how often a set's keys are those of others.
+    ``support`` tells how often a set's keys are those of others. Sets without a common key
+    on both sides are left out: they meet nothing in any table.
     """
     keys = sets.select("print", F.posexplode("keys").alias("place", "key"))
     common = keys.groupBy("place", "key").agg(F.count("*").alias("n")).where("n > 1")
-    sides = (
-        keys.join(common, ["place", "key"])
-        .groupBy("print")
-        .agg(
-            F.collect_list(F.when(F.col("place") < SIDE_KEYS, F.col("key"))).alias("left"),
-            F.collect_list(F.when(F.col("place") >= SIDE_KEYS, F.col("key"))).alias("right"),
-            F.sum("n").alias("support"),
-        )
+    sides = keys.join(common, ["place", "key"]).groupBy("print").agg(
+        F.collect_list(F.when(F.col("place") < SIDE_KEYS, F.col("key"))).alias("left"),
+        F.collect_list(F.when(F.col("place") >= SIDE_KEYS, F.col("key"))).alias("right"),
+        F.sum("n").alias("support"),
     )
-    pairs = sides.select("print", "support", "right", F.explode("left").alias("one")).select("print", "support", "one", F.explode("right").alias("two"))
+    return sides.where("size(left) > 0 and size(right) > 0")
+
+
+def shared_cells(keys: DataFrame) -> DataFrame:
+    """The table cells (``cell``, ``print``, ``support``) that pairs of common keys name."""
+    pairs = keys.select("print", "support", "right", F.explode("left").alias("one")).select("print", "support", "one", F.explode("right").alias("two"))
     return pairs.select(F.xxhash64("one", "two").alias("cell"), "print", "support")
 
 
+def common_counts(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """How many shingles each two of ``count`` sets have in common, as a matrix.
+
+    Shingles that many sets hold are counted by a matrix product, the others pair by pair.
+    """
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+    held = np.diff(np.append(starts, len(shingles)))
+    which = np.repeat(np.arange(len(starts)), held)
+    often = held > max(count // 32, 8)
+    total = np.zeros((count, count), np.float32)
+    columns = np.cumsum(often) - 1
+    for first in range(0, int(often.sum()), 2048):
+        some = often[which] & (columns[which] >= first) & (columns[which] < first + 2048)
+        has = np.zeros((count, min(2048, int(often.sum()) - first)), np.float32)
+        has[owner[some], columns[which[some]] - first] = 1
+        total += has @ has.T
+    which, owner = which[~often[which]], owner[~often[which]]
+    pairs, step = [np.zeros(0, np.int64)], 1
+    while len(same := np.flatnonzero(which[step:] == which[:-step])):
+        pairs.append(owner[same] * count + owner[same + step])
+        step += 1
+    rest = np.bincount(np.concatenate(pairs), minlength=count * count).reshape(count, count)
+    return total + rest + rest.T
+
+
+def _compared(percent: int):
+    """Link the sets of one key, or of two blocks of them, and name the least print that each reaches."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        prints = table.column("print").to_numpy()
+        lists = table.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        common = common_counts(lists.flatten().to_numpy(), np.repeat(np.arange(len(prints)), sizes), len(prints))
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        return pa.table({"a": prints, "b": prints[least_reached(linked)]})
+
+    return compare
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (``a``, ``b``), those whose whole sets are similar enough."""
     one = sets.select(F.col("print").alias("b"), F.col("shingles").alias("of_b"))
@@ -118,11 +162,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Equal sets count as one. In each cell every set is compared with the one that
     most others resemble; sets that stay in different groups although they share a
-    cell are then compared with each other.
+    key are then compared with each other.
     """
     rows = stored(profiles(docs), "profiles")
     sets = rows.where("n_shingles > 0").groupBy("print").agg(F.min("key").alias("key"), F.first("keys").alias("keys"), F.first("n_shingles").alias("size"))
-    cells = stored(shared_cells(sets), "cells")
+    keys = stored(shared_keys(sets), "keys")
+    cells = shared_cells(keys)
     hubs = cells.groupBy("cell").agg(F.max_by("print", F.struct("support", "print")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     sizes = sets.select("print", "size")
     stars = cells.join(hubs, "cell").where("print <> hub").select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct()
@@ -137,13 +182,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     links = stored(similar_pairs(_sized(with_sizes(stars), percent), full, percent), "links")
     groups = components(links)
-    named = cells.join(groups.withColumnRenamed("node", "print"), "print", "left").select("cell", "print", F.coalesce("component", "print").alias("group"))
-    mixed = named.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("cell")
-    named = named.join(mixed, "cell")
-    apart = named.toDF("cell", "a", "group_a").join(named.toDF("cell", "b", "group_b"), "cell").where("group_a < group_b").select("a", "b").distinct()
-    tried = stars.union(stars.select("b", "a"))
-    more = similar_pairs(_sized(with_sizes(apart.join(tried, ["a", "b"], "left_anti")), percent), full, percent)
-    groups = components(links.union(stored(more, "more")))
+    # Sets that share a left key but no group yet are all compared, in blocks of limited size.
+    named = keys.select("print", F.explode("left").alias("key")).join(groups.withColumnRenamed("node", "print"), "print", "left")
+    named = named.select("key", "print", F.coalesce("component", "print").alias("group"))
+    mixed = named.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("n > 2 and low <> high")
+    blocks = mixed.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    dealt = named.join(blocks, "key").withColumn("block", F.pmod("print", "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("key", "print", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    more = dealt.join(full.select("print", "shingles"), "print").groupBy("key", "one", "two").applyInArrow(_compared(percent), "a long, b long")
+    groups = components(links.union(stored(more.where("a <> b").distinct(), "more")))
 
     placed = rows.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("group", F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("print"))))
     least = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.llm.graph import components
+from crashlake.llm.graph import components, least_reached
 from crashlake.llm.storage import stored
 
 #: Codewords for either half; a filter is one of each.
@@ -62,17 +62,6 @@ def _filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(vector)), pa.array(which.astype(np.int32))], ["node", "filter"])
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The least row that each row of a symmetric matrix reaches."""
-    root = np.arange(len(linked))
-    while True:
-        least = np.minimum(root, np.where(linked, root[None, :], len(root)).min(axis=1))
-        least = least[least]
-        if (least == root).all():
-            return root
-        root = least
-
-
 def compared(least: float):
     """Compare the vectors of one filter, or two blocks of them."""
 
@@ -91,7 +80,7 @@ def compared(least: float):
         # A pair that shares several filters counts at the first of them.
         before = passed_filters(units[some])[:, :which].astype(np.float32)
         linked &= before @ before.T == 0
-        return pa.table({"node": nodes, "links": linked @ copies, "root": nodes[_roots(linked)] if len(nodes) else nodes})
+        return pa.table({"node": nodes, "links": linked @ copies, "root": nodes[least_reached(linked)] if len(nodes) else nodes})
 
     return compare
 
