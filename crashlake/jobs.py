@@ -285,8 +285,17 @@ def severity_trend_long(spark: SparkSession, root: str, lo: int | None = None, h
     return R.severity_trend_long(severity_by_year(spark, root, lo, hi))
 
 
+def _year_range(built: Layers, lo: int | None, hi: int | None) -> tuple[int | None, int | None]:
+    """The given bounds; a missing one is the first or last year of the severity mart."""
+    if lo is None or hi is None:
+        years = built.mart_crash_severity_trends.agg(F.min("crash_year").alias("lo"), F.max("crash_year").alias("hi")).first()
+        lo, hi = years.lo if lo is None else lo, years.hi if hi is None else hi
+    return lo, hi
+
+
 def casualties_by_age_and_type(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    return R.casualties_by_age_and_type(layers(spark, root).mart_casualty_demographics, lo, hi)
+    built = layers(spark, root)
+    return R.casualties_by_age_and_type(built.mart_casualty_demographics, *_year_range(built, lo, hi))
 
 
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +307,8 @@ def top_weather_conditions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_vehicle_types(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    return R.top_vehicle_types(layers(spark, root).mart_vehicle_analysis, lo, hi)
+    built = layers(spark, root)
+    return R.top_vehicle_types(built.mart_vehicle_analysis, *_year_range(built, lo, hi))
 
 
 # ---------------------------------------------------------------- checks
@@ -358,14 +368,12 @@ def refresh_portal_resources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unzip_archives(spark: SparkSession, root: str) -> DataFrame:
-    records = archives.unzip_archives(Landing(spark, root).release_archives())
-    archives.log_unreadable(records)
-    return records
+    return archives.unzip_archives(Landing(spark, root).release_archives())
 
 
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
     headers = archives.normalize_headers(archives.unzip_archives(Landing(spark, root).release_archives()))
-    for r in archives.header_collisions(headers).limit(1000).collect():
+    for r in archives.header_collisions(headers).toLocalIterator():
         log.warning("archive %s member %s is invalid: several headers normalise to %s",
                     r.archive_id, r.member, r.column_name)
     return headers

@@ -5,18 +5,17 @@ casualty rows are kept from the used files of their own type when their crash
 survived; then every table keeps one row per natural key, the first in read
 order (file rank, then row number).
 
-Keep-first is written as one aggregation, ``min_by(row, read_order)`` per
-key, rather than a ``row_number`` window: the aggregation is combined
-map-side, so one key holding a large share of all rows (null ids, a hot
-report) reaches the shuffle as one row per map task instead of landing
-whole in a single task.
+Keep-first is the first row number of each key. Spark prunes the columns that
+nobody reads through it, and drops all but the first row of a key in each map
+task, so a key that holds a large share of all rows (null ids, a hot report)
+reaches the shuffle as one row per task.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.functions.numbers import read_decimal, whole_number
@@ -26,12 +25,7 @@ from crashlake.schemas import CRASH, ROW_NO, SOURCE_FILE, SPECS, TableSpec
 
 log = logging.getLogger(__name__)
 
-READ_ORDER = "_read_order"
 FILE_RANK = "_file_rank"
-# Read order packs (file_rank, row_no) into one long: 40 bits of row number
-# (about 10^12 rows per file) and the rank above them.
-_ROW_BITS = 40
-_ROW_LIMIT = 1 << _ROW_BITS
 
 
 def row_year(year: Column | str) -> Column:
@@ -49,17 +43,11 @@ def keep_owned_years(rows: DataFrame, releases: Releases, table_type: str = CRAS
 
 
 def with_read_order(rows: DataFrame, releases: Releases, table_type: str) -> DataFrame:
-    """Attach the read order of each row; rows of files that are not used drop out."""
+    """Attach the rank of each row's file; rows of files that are not used drop out."""
     ranks = releases.ranks_of(table_type).select(
         F.col("file_name").alias("_rank_file"), F.col("file_rank").alias(FILE_RANK)
     )
-    joined = rows.join(ranks, F.col(SOURCE_FILE) == F.col("_rank_file"), "inner").drop("_rank_file")
-    row_no = F.col(ROW_NO)
-    order = F.when(
-        (row_no >= 0) & (row_no < _ROW_LIMIT),
-        F.shiftleft(F.col(FILE_RANK).cast("long"), _ROW_BITS) + row_no,
-    ).otherwise(F.raise_error(F.concat(F.lit("row_no out of range: "), row_no.cast("string"))).cast("long"))
-    return joined.withColumn(READ_ORDER, order)
+    return rows.join(ranks, F.col(SOURCE_FILE) == F.col("_rank_file"), "inner").drop("_rank_file")
 
 
 def number_or_text_key(c: Column | str, name: str) -> list[Column]:
@@ -86,16 +74,14 @@ def key_columns(spec: TableSpec, available: list[str]) -> list[Column]:
 def keep_first(rows: DataFrame, keys: list[Column]) -> DataFrame:
     """One row per key, the first by read order; null key parts compare equal.
 
-    ``rows`` must carry ``READ_ORDER`` (unique per row).  With no key parts the
-    whole data row is the key.  The surviving row is picked by ``min_by`` in a
-    single aggregation, which Spark combines map-side before the shuffle.
+    ``rows`` must carry ``FILE_RANK`` and the row number, which order them.  With
+    no key parts the whole data row is the key.
     """
     if not keys:
-        data = [c for c in rows.columns if c not in (SOURCE_FILE, ROW_NO, READ_ORDER, FILE_RANK)]
+        data = [c for c in rows.columns if c not in (SOURCE_FILE, ROW_NO, FILE_RANK)]
         keys = [F.col(c) for c in data]
-    payload = [c for c in rows.columns if c not in (READ_ORDER, FILE_RANK)]
-    first = F.min_by(F.struct(*[F.col(c) for c in payload]), F.col(READ_ORDER)).alias("_first")
-    return rows.groupBy(*keys).agg(first).select("_first.*")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(FILE_RANK, ROW_NO))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place", FILE_RANK)
 
 
 def dedup_on_available_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:

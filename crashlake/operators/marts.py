@@ -46,8 +46,13 @@ def _severity_is(value: str) -> Column:
 
 
 def _mean6(col: str) -> Column:
-    """Mean of the non-null values, computed and rounded (half away from zero) in decimal."""
-    return F.round(F.avg(c(col).cast(_COORD_DECIMAL)), 6).cast("double")
+    """Mean of the non-null values, rounded to six places.
+
+    It is computed in decimal unless a value is too large for that, which no
+    real coordinate is.
+    """
+    exact = F.round(F.avg(c(col).try_cast(_COORD_DECIMAL)), 6).cast("double")
+    return F.when(F.max(F.abs(c(col))) < 1e20, exact).otherwise(F.round(F.avg(c(col)), 6))
 
 
 def mart_crash_severity_trends(stg_crash: DataFrame) -> DataFrame:

@@ -155,9 +155,9 @@ def resolve_releases(release_files: DataFrame, warn: bool = True) -> Releases:
         plan = F.broadcast(release_files.sparkSession.createDataFrame(plan_rows, release_plan(parsed, owners).schema))
         used = frozenset(r.table_type for r in plan_rows if r.status == USED)
     if warn:
-        listed_types = {r.table_type for r in plan_rows} if plan_rows is not None else None
+        listed_types = {r.table_type for r in plan_rows or plan.select("table_type").distinct().collect()}
         for t in TABLE_TYPES:
-            if listed_types is not None and t not in listed_types:
+            if t not in listed_types:
                 log.warning("no parsed release files for table type %s", t)
     return Releases(listed, parsed, owners, plan, used)
 

@@ -21,7 +21,7 @@ from crashlake.operators.consolidate import (
     with_read_order,
 )
 from crashlake.operators.releases import Releases, resolve_releases
-from crashlake.schemas import CASUALTY, CRASH, SPECS, TABLE_TYPES, UNITS
+from crashlake.schemas import CRASH, SPECS, TABLE_TYPES
 from crashlake.sources.landing import Landing
 from crashlake.sources.store import Workspace
 
@@ -70,4 +70,3 @@ def ingest_releases(landing: Landing, store: Workspace, releases: Releases | Non
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
-CHILD_TYPES = (CASUALTY, UNITS)

@@ -11,8 +11,6 @@ rows of replaced crashes; merging the same release twice changes nothing.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +26,6 @@ from crashlake.schemas import CASUALTY, CRASH, SPECS, UNITS
 from crashlake.sources.landing import Landing
 from crashlake.sources.store import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def changed_years(before: DataFrame, after: DataFrame) -> DataFrame:
     """Crash years whose owning file differs between two sets of owners."""
@@ -46,17 +42,15 @@ def merge_release(landing: Landing, store: Workspace) -> DataFrame:
     releases = resolve_releases(landing.release_files(), warn=False)
     stored_owner = stored.select(F.col("source_file").alias("file_name"), row_year(F.col("year")).alias("year")).distinct()
     changed = changed_years(stored_owner, releases.owners_of(CRASH))
-    changed_list = [r.year for r in changed.limit(10_000).collect()]
-    log.info("years changing owner: %s", sorted(y for y in changed_list if y is not None))
-
-    in_changed = row_year(F.col("year")).isin(changed_list)
-    withdrawn_ids = stored.where(in_changed).select(F.col("report_id").alias("_id"))
+    changed = store.save(changed.select(F.col("year").alias("_changed")), "changed_years")
+    in_changed = row_year(F.col("year")) == F.col("_changed")
+    withdrawn_ids = stored.join(changed, in_changed, "left_semi").select(F.col("report_id").alias("_id"))
     owned = keep_owned_years(landing.rows(CRASH), releases, CRASH)
-    incoming = owned.where(in_changed)
+    incoming = owned.join(changed, in_changed, "left_semi")
     incoming_ids = incoming.select(F.col("report_id").alias("_id"))
     touched = withdrawn_ids.unionByName(incoming_ids).distinct()
     recovered = owned.join(touched, F.col("report_id").eqNullSafe(F.col("_id")), "left_semi")
-    kept = stored.where(~in_changed | row_year(F.col("year")).isNull())
+    kept = stored.join(changed, in_changed, "left_anti")
     candidates = kept.unionByName(incoming).unionByName(recovered).dropDuplicates(["source_file", "row_no"])
     merged = dedup_on_available_keys(with_read_order(candidates, releases, CRASH), spec).select(*spec.all_columns)
     crash = store.save(merged, spec.raw_table + "_next")

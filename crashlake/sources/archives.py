@@ -4,7 +4,7 @@ Archives are expanded on executors with ``mapInPandas``: each task opens the
 archives of its partition with the standard ``zipfile`` and ``csv`` modules
 and streams CSV records out in bounded batches, so no archive ever passes
 through the driver.  An archive that cannot be read yields one row carrying
-the error instead of failing the job.
+the error instead of failing the job, and the executor logs it.
 
 Headers are normalised and records are turned into named values with Column
 expressions, so everything after the expansion stays inside the JVM.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import csv
 import io
 import logging
+import re
 import zipfile
 from collections.abc import Iterator
 
@@ -28,28 +29,42 @@ log = logging.getLogger(__name__)
 
 RECORD_SCHEMA = "archive_id long, member string, record_no int, fields array<string>, error string"
 _BATCH_ROWS = 10_000
+# Fields may be as long as a C long counts; the csv module stops at 131,072 characters otherwise.
+_LONGEST_FIELD = 2**31 - 1
+# Stands for a carriage return that ends no line while the csv module, which would end a record there, reads it.
+_LONE_RETURN = "\ue00d"
 
 
-def _records(text: str) -> Iterator[list[str]]:
-    """CSV records of a text: double-quoted fields, LF or CRLF line ends."""
-    for fields in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=True):
-        yield fields if fields else [""]
+def _records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
+    """CSV records of a member, read as a stream: double-quoted fields, LF or CRLF line ends."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    with io.TextIOWrapper(archive.open(member), encoding="utf-8", newline="\n") as lines:
+        marked = (re.sub(r"\r(?!\n)", _LONE_RETURN, line) for line in lines)
+        for fields in csv.reader(marked, delimiter=",", quotechar='"', doublequote=True, strict=True):
+            yield [x.replace(_LONE_RETURN, "\r") for x in fields] or [""]
 
 
 def _expand(archive_id: int, content: bytes) -> Iterator[tuple]:
-    """Records of every ``.csv`` member, or one error row when the archive cannot be read."""
+    """Records of every ``.csv`` member, or one error row when the archive cannot be read.
+
+    Every member is read to its end before the first record goes out, so an
+    archive that turns out to be damaged leaves no half result.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            bad = zf.testzip()
-            if bad is not None:
-                raise zipfile.BadZipFile(f"corrupt member {bad}")
-            members = [i.filename for i in zf.infolist() if i.filename.endswith(".csv")]
-            decoded = [(m, zf.read(m).decode("utf-8")) for m in members]
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        bad = zf.testzip()
+        if bad is not None:
+            raise zipfile.BadZipFile(f"corrupt member {bad}")
+        members = [i.filename for i in zf.infolist() if i.filename.endswith(".csv")]
+        for member in members:
+            for _ in _records(zf, member):
+                pass
     except Exception as exc:  # any unreadable archive becomes an error row
+        log.warning("archive %s could not be read: %s", archive_id, exc)
         yield (archive_id, None, None, None, f"{type(exc).__name__}: {exc}")
         return
-    for member, text in decoded:
-        for n, fields in enumerate(_records(text), start=1):
+    for member in members:
+        for n, fields in enumerate(_records(zf, member), start=1):
             yield (archive_id, member, n, fields, None)
 
 
@@ -73,12 +88,6 @@ def unzip_archives(archives: DataFrame) -> DataFrame:
     return src.mapInPandas(_expand_partition, RECORD_SCHEMA)
 
 
-def log_unreadable(records: DataFrame, limit: int = 1000) -> None:
-    """Log each unreadable archive (the error rows), continuing with the rest."""
-    for r in records.where(F.col("error").isNotNull()).select("archive_id", "error").limit(limit).collect():
-        log.warning("archive %s could not be read: %s", r.archive_id, r.error)
-
-
 def normalize_headers(records: DataFrame) -> DataFrame:
     """One row per header field of each member: position, header and normalised column name."""
     headers = records.where((F.col("record_no") == 1) & F.col("error").isNull())

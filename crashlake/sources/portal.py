@@ -20,13 +20,16 @@ log = logging.getLogger(__name__)
 
 LINK_CLASS = "resource-url-analytics"
 # An ``<a>`` start tag; attribute values are double-quoted and may hold ``>``.
-_ANCHOR = r'(?is)<a(?:\s(?:[^>"]|"[^"]*")*)?>'
-_ATTR = r'(?is)\s{name}\s*=\s*"([^"]*)"'
+# Possessive repeats keep the matcher's stack flat on tags of any length.
+_ANCHOR = r'(?is)<a(?:\s(?:[^>"]++|"[^"]*+")*+)?>'
+_ATTRIBUTE = r'(?is)\s([^\s=">/]+)\s*=\s*"([^"]*)"'
 
 
 def _attribute(tag, name: str):
-    pattern = _ATTR.format(name=name)
-    return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 1))
+    """The value of a tag's first attribute of that name, as written; else null."""
+    names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 1), F.lower)
+    place = F.array_position(names, F.lit(name)).cast("int")
+    return F.when(place > 0, F.get(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2), place - 1))
 
 
 def resource_links(pages: DataFrame, link_class: str = LINK_CLASS) -> DataFrame:
