@@ -2,8 +2,9 @@
 
 ``root`` is the folder holding the landed tables (``release_files``,
 ``crash_rows``, ``unit_rows``, ``casualty_rows``, ``portal_pages``,
-``release_archives``, one Parquet table each).  Every job reads whole tables
-and builds one lazy plan; nothing is collected except the release listing.
+``release_archives``, ``release_csv_lines``, one Parquet table each).  Every
+job reads whole tables. What it stores goes to a new folder under the one that
+``spark.checkpoint.dir`` names.
 """
 
 from __future__ import annotations
@@ -20,20 +21,21 @@ from crashlake.functions.bands import vehicle_age_band as vehicle_age_band_expr
 from crashlake.functions.numbers import lenient_int as lenient_int_expr
 from crashlake.functions.numbers import round_half_away
 from crashlake.functions.text import hospital_name, hospitalised, release_tag as release_tag_expr, yes_flag as yes_flag_expr
+from crashlake.operators import cross_reports as X
 from crashlake.operators import marts as M
 from crashlake.operators import quality as Q
 from crashlake.operators import reports as R
 from crashlake.operators import sketches
 from crashlake.operators.consolidate import keep_owned_years as keep_owned_years_op
-from crashlake.operators.consolidate import orphan_rows, row_year, used_child_rows
+from crashlake.operators.consolidate import orphan_rows, row_year, superseded, used_child_rows
 from crashlake.operators.releases import list_release_files as list_release_files_op
 from crashlake.operators.releases import parse_release_range as parse_release_range_op
 from crashlake.operators.releases import warn_missing_types
 from crashlake.operators.staging import strict_cast_violations as strict_cast_violations_op
 from crashlake.plans import build, dashboard, ingest, recovery
 from crashlake.plans.layers import Layers
-from crashlake.schemas import CASUALTY, CRASH, FLAG_COLUMNS, LENIENT_COLUMNS, ROW_NO, SOURCE_FILE, TABLE_TYPES, UNITS
-from crashlake.sources import archives, portal
+from crashlake.schemas import CASUALTY, CRASH, FLAG_COLUMNS, LENIENT_COLUMNS, ROW_NO, SOURCE_FILE, SPECS, TABLE_TYPES, UNITS
+from crashlake.sources import archives, csv_lines, portal
 from crashlake.sources.landing import Landing
 from crashlake.sources.store import Workspace
 
@@ -88,35 +90,22 @@ def consolidate_casualty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def superseded_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Crash rows of parsed files that release resolution drops, with the reason."""
+    """Crash rows of parsed files that release resolution drops, with the reason, stored as a quarantine table."""
     lay = layers(spark, root)
-    parsed = lay.releases.parsed.where(c("table_type") == CRASH).where(c("parsed")).select(
-        c("file_name").alias("_file"), "range_start", "range_end", "covers"
-    )
-    rows = lay.landing.rows(CRASH)
-    kept = keep_owned_years_op(rows, lay.releases, CRASH)
-    of_parsed = rows.join(parsed, c(SOURCE_FILE) == c("_file"), "inner")
-    dropped = of_parsed.join(kept.select(SOURCE_FILE, ROW_NO), [SOURCE_FILE, ROW_NO], "left_anti")
-    year = row_year(c("year"))
-    reason = (
-        F.when(year.isNull(), F.lit("no_year"))
-        .when(~c("covers") | (year < c("range_start")) | (year > c("range_end")), F.lit("out_of_range"))
-        .otherwise(F.lit("superseded"))
-    )
-    return dropped.select(SOURCE_FILE, ROW_NO, "report_id", "year", reason.alias("reason"))
+    dropped = superseded(lay.landing.rows(CRASH), lay.releases)
+    return Workspace.fresh(spark, "quarantine").save(dropped, "superseded_rows")
 
 
 def orphan_children(spark: SparkSession, root: str) -> DataFrame:
-    """Unit and casualty rows the parent filter removes."""
+    """Unit and casualty rows the parent filter removes, stored as a quarantine table."""
     lay = layers(spark, root)
-    parts = []
-    for t in (UNITS, CASUALTY):
-        if not lay.releases.is_used(t):
-            continue
-        rows = used_child_rows(lay.landing.rows(t), lay.releases, t)
-        orphans = orphan_rows(rows, lay.raw_crash) if lay.raw_crash is not None else rows.limit(0)
-        parts.append(orphans.select(F.lit(t).alias("table_type"), SOURCE_FILE, ROW_NO, "report_id"))
-    return reduce(DataFrame.unionByName, parts)
+    parts = [
+        orphan_rows(used_child_rows(lay.landing.rows(t), lay.releases, t), lay.crash_ids).select(
+            F.lit(t).alias("table_type"), SOURCE_FILE, ROW_NO, "report_id")
+        for t in (UNITS, CASUALTY) if lay.releases.is_used(t)
+    ]
+    none = spark.createDataFrame([], f"table_type string, {SOURCE_FILE} string, {ROW_NO} long, report_id string")
+    return Workspace.fresh(spark, "quarantine").save(reduce(DataFrame.unionByName, parts, none), "orphan_children")
 
 
 def release_overlap_report(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +164,7 @@ def month_parse_coverage(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scalar rules over whole tables
 
 def parse_month(spark: SparkSession, root: str) -> DataFrame:
-    months = Landing(spark, root).rows(CRASH).select(c("month").alias("month_text")).where(
+    months = Landing(spark, root).rows(CRASH, drop_empty=False).select(c("month").alias("month_text")).where(
         c("month_text").isNotNull()
     ).distinct()
     return months.select("month_text", parse_month_expr(c("month_text")).alias("crash_month"))
@@ -185,7 +174,7 @@ def _distinct_texts(spark: SparkSession, root: str, columns: dict[str, tuple[str
     landing = Landing(spark, root)
     parts = []
     for t, cols in columns.items():
-        rows = landing.rows(t)
+        rows = landing.rows(t, drop_empty=False)
         texts = rows.select(F.explode(F.array(*[
             F.struct(F.lit(k).alias("column_name"), c(k).alias("text")) for k in cols
         ])).alias("_v")).select("_v.*").where(c("text").isNotNull()).distinct()
@@ -204,7 +193,7 @@ def yes_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hospital_fields(spark: SparkSession, root: str) -> DataFrame:
-    texts = Landing(spark, root).rows(CASUALTY).select(c("hospital").alias("hospital_text")).where(
+    texts = Landing(spark, root).rows(CASUALTY, drop_empty=False).select(c("hospital").alias("hospital_text")).where(
         c("hospital_text").isNotNull()
     ).distinct()
     return texts.select(
@@ -224,7 +213,7 @@ def vehicle_age_band(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_tag(spark: SparkSession, root: str) -> DataFrame:
-    ids = Landing(spark, root).rows(CRASH).select("report_id").where(c("report_id").isNotNull()).distinct()
+    ids = Landing(spark, root).rows(CRASH, drop_empty=False).select("report_id").where(c("report_id").isNotNull()).distinct()
     return ids.select("report_id", release_tag_expr(c("report_id")).alias("tag"))
 
 
@@ -238,24 +227,29 @@ def units_with_crash(spark: SparkSession, root: str) -> DataFrame:
     return layers(spark, root).units_with_crash
 
 
+def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Build one mart and store it in its documented order; the stored table is returned."""
+    return build.store_mart(layers(spark, root), Workspace.fresh(spark, "marts"), name)
+
+
 def mart_crash_severity_trends(spark: SparkSession, root: str) -> DataFrame:
-    return M.ordered(layers(spark, root).mart_crash_severity_trends, "mart_crash_severity_trends")
+    return M.ordered(_mart(spark, root, "mart_crash_severity_trends"), "mart_crash_severity_trends")
 
 
 def mart_high_risk_locations(spark: SparkSession, root: str) -> DataFrame:
-    return M.ordered(layers(spark, root).mart_high_risk_locations, "mart_high_risk_locations")
+    return M.ordered(_mart(spark, root, "mart_high_risk_locations"), "mart_high_risk_locations")
 
 
 def mart_conditions_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return M.ordered(layers(spark, root).mart_conditions_analysis, "mart_conditions_analysis")
+    return M.ordered(_mart(spark, root, "mart_conditions_analysis"), "mart_conditions_analysis")
 
 
 def mart_casualty_demographics(spark: SparkSession, root: str) -> DataFrame:
-    return M.ordered(layers(spark, root).mart_casualty_demographics, "mart_casualty_demographics")
+    return M.ordered(_mart(spark, root, "mart_casualty_demographics"), "mart_casualty_demographics")
 
 
 def mart_vehicle_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return M.ordered(layers(spark, root).mart_vehicle_analysis, "mart_vehicle_analysis")
+    return M.ordered(_mart(spark, root, "mart_vehicle_analysis"), "mart_vehicle_analysis")
 
 
 def casualty_demographics_seatbelt_fixed(spark: SparkSession, root: str) -> DataFrame:
@@ -270,32 +264,36 @@ def yearly_crash_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return R.kpi_summary(layers(spark, root).mart_crash_severity_trends)
+    mart = _mart(spark, root, "mart_crash_severity_trends")
+    if mart.isEmpty():
+        log.warning("no data is loaded: the severity mart is empty")
+    return R.kpi_summary(mart)
 
 
 def available_years(spark: SparkSession, root: str) -> DataFrame:
-    return R.available_years(layers(spark, root).mart_crash_severity_trends)
+    return R.available_years(_mart(spark, root, "mart_crash_severity_trends"))
 
 
 def severity_by_year(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    return R.severity_by_year(layers(spark, root).mart_crash_severity_trends, lo, hi)
+    return R.severity_by_year(_mart(spark, root, "mart_crash_severity_trends"), lo, hi)
 
 
 def severity_trend_long(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     return R.severity_trend_long(severity_by_year(spark, root, lo, hi))
 
 
-def _year_range(built: Layers, lo: int | None, hi: int | None) -> tuple[int | None, int | None]:
+def _year_range(spark: SparkSession, root: str, lo: int | None, hi: int | None) -> tuple[int | None, int | None]:
     """The given bounds; a missing one is the first or last year of the severity mart."""
     if lo is None or hi is None:
-        years = built.mart_crash_severity_trends.agg(F.min("crash_year").alias("lo"), F.max("crash_year").alias("hi")).first()
+        mart = layers(spark, root).mart_crash_severity_trends
+        years = mart.agg(F.min("crash_year").alias("lo"), F.max("crash_year").alias("hi")).first()
         lo, hi = years.lo if lo is None else lo, years.hi if hi is None else hi
     return lo, hi
 
 
 def casualties_by_age_and_type(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    built = layers(spark, root)
-    return R.casualties_by_age_and_type(built.mart_casualty_demographics, *_year_range(built, lo, hi))
+    years = _year_range(spark, root, lo, hi)
+    return R.casualties_by_age_and_type(layers(spark, root).mart_casualty_demographics, *years)
 
 
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -307,8 +305,24 @@ def top_weather_conditions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_vehicle_types(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    built = layers(spark, root)
-    return R.top_vehicle_types(built.mart_vehicle_analysis, *_year_range(built, lo, hi))
+    years = _year_range(spark, root, lo, hi)
+    return R.top_vehicle_types(layers(spark, root).mart_vehicle_analysis, *years)
+
+
+def casualties_by_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return X.casualties_by_vehicle(lay.stg_casualty, lay.stg_units)
+
+
+def location_crash_types(spark: SparkSession, root: str) -> DataFrame:
+    return X.location_crash_types(layers(spark, root).stg_crash)
+
+
+def missing_children_report(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    units = lay.stg_units if lay.raw_units is not None else None
+    casualties = lay.stg_casualty if lay.raw_casualty is not None else None
+    return X.missing_children_report(lay.stg_crash, units, casualties)
 
 
 # ---------------------------------------------------------------- checks
@@ -347,7 +361,10 @@ def check_units_per_crash(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return Q.quality_report(layers(spark, root).relations())
+    """All 45 checks, over raw tables that are consolidated and stored once."""
+    store = Workspace.fresh(spark, "quality")
+    ingest.ingest_releases(Landing(spark, root), store)
+    return Q.quality_report(Layers(store=store).relations())
 
 
 # ---------------------------------------------------------------- portal pages and archives
@@ -397,6 +414,22 @@ def approx_top_suburbs(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- runs that store tables
 
+def ingest_release_csvs(spark: SparkSession, root: str) -> DataFrame:
+    """Read release files given as lines of text, and consolidate and store the raw tables.
+
+    Returns every stored raw row with its data texts in the order of its table's columns.
+    """
+    store = Workspace.fresh(spark, "csv")
+    lines = spark.read.parquet(f"{root.rstrip('/')}/release_csv_lines.parquet")
+    ingest.ingest_releases(csv_lines.land_release_lines(lines, store), store)
+    parts = [
+        store.load(SPECS[t].raw_table).select(F.lit(t).alias("table_type"), SOURCE_FILE, ROW_NO, F.array(*SPECS[t].columns).alias("values"))
+        for t in TABLE_TYPES if store.exists(SPECS[t].raw_table)
+    ]
+    none = spark.createDataFrame([], f"table_type string, {SOURCE_FILE} string, {ROW_NO} long, values array<string>")
+    return reduce(DataFrame.unionByName, parts, none)
+
+
 def ingest_releases(spark: SparkSession, root: str) -> DataFrame:
     """Consolidate and store the raw tables in a fresh workspace; one audit row per type."""
     return ingest.ingest_releases(Landing(spark, root), Workspace.fresh(spark, "ingest"))

@@ -42,6 +42,27 @@ def keep_owned_years(rows: DataFrame, releases: Releases, table_type: str = CRAS
     return rows.join(owners, cond, "left_semi")
 
 
+def superseded(rows: DataFrame, releases: Releases) -> DataFrame:
+    """Crash rows of parsed files that ``keep_owned_years`` drops, with the reason.
+
+    ``no_year``: the year does not read as a number; ``out_of_range``: the row's own
+    file does not cover it; ``superseded``: another file owns it.
+    """
+    owners = releases.owners_of(CRASH).select(F.col("file_name").alias("_owner_file"), F.col("year").alias("_owned_year"))
+    parsed = releases.parsed.where((F.col("table_type") == CRASH) & F.col("parsed")).select(
+        F.col("file_name").alias("_file"), "range_start", "range_end")
+    year = row_year(F.col("year"))
+    owned = (F.col(SOURCE_FILE) == F.col("_owner_file")) & (year == F.col("_owned_year"))
+    covered = F.coalesce(year.between(F.col("range_start"), F.col("range_end")), F.lit(False))
+    reason = (
+        F.when(read_decimal(F.col("year")).isNull(), F.lit("no_year"))
+        .when(~covered, F.lit("out_of_range"))
+        .otherwise(F.lit("superseded"))
+    )
+    dropped = rows.join(parsed, F.col(SOURCE_FILE) == F.col("_file")).join(owners, owned, "left_anti")
+    return dropped.select(SOURCE_FILE, ROW_NO, "report_id", "year", reason.alias("reason"))
+
+
 def with_read_order(rows: DataFrame, releases: Releases, table_type: str) -> DataFrame:
     """Attach the rank of each row's file; rows of files that are not used drop out."""
     ranks = releases.ranks_of(table_type).select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.functions.bands import AGE_BANDS
@@ -66,8 +66,13 @@ class Relations:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def has(self, name: str) -> bool:
-        return name in self.tables
+    def has(self, *names: str) -> bool:
+        return all(name in self.tables for name in names)
+
+
+def _union(parts: list[DataFrame], schema: str) -> DataFrame:
+    """All parts as one table, which is empty when no checked relation exists."""
+    return reduce(DataFrame.unionByName, parts) if parts else SparkSession.active().createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- checks
@@ -75,7 +80,7 @@ class Relations:
 def check_not_null(rel: Relations, relations: tuple[str, ...] | None = None) -> DataFrame:
     """Null counts for each declared not-null instance (a row even when 0)."""
     parts = []
-    for name in relations or tuple(NOT_NULL):
+    for name in filter(rel.has, relations or tuple(NOT_NULL)):
         cols = NOT_NULL[name]
         counts = rel[name].agg(*[F.count_if(c(k).isNull()).alias(k) for k in cols])
         parts.append(
@@ -83,7 +88,7 @@ def check_not_null(rel: Relations, relations: tuple[str, ...] | None = None) ->
                 F.lit(name).alias("relation"), "column_name", c("failures").cast("long").alias("failures")
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return _union(parts, "relation string, column_name string, failures long")
 
 
 def check_unique(stg_crash: DataFrame, column: str = "report_id") -> DataFrame:
@@ -105,7 +110,8 @@ def _accepted(rel: Relations, relation: str, column: str, values: tuple[str, ...
 def check_accepted_values(rel: Relations, instances: dict | None = None) -> DataFrame:
     """Distinct non-null values outside each closed domain, with their row counts."""
     items = (instances or ACCEPTED).items()
-    return reduce(DataFrame.unionByName, [_accepted(rel, r, k, v) for (r, k), v in items])
+    parts = [_accepted(rel, r, k, v) for (r, k), v in items if rel.has(r)]
+    return _union(parts, "relation string, column_name string, value string, n long")
 
 
 def _orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -118,22 +124,24 @@ def check_relationships(rel: Relations) -> DataFrame:
     parts = [
         _orphans(rel[r], rel["stg_crash"], k).groupBy(c(k).alias("report_id")).agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit(r).alias("relation"), "report_id", "n")
-        for r, k in RELATIONSHIPS
+        for r, k in RELATIONSHIPS if rel.has(r, "stg_crash")
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return _union(parts, "relation string, report_id string, n long")
 
 
 def check_composite_key(rel: Relations) -> DataFrame:
     """Key values held by more than one row; null key parts group together."""
     parts = []
     for r, keys in COMPOSITE_KEYS.items():
+        if not rel.has(r):
+            continue
         dup = rel[r].groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where(c("row_count") > 1)
         casualty = c("casualty_number") if "casualty_number" in keys else F.lit(None).cast("int")
         parts.append(dup.select(
             F.lit(r).alias("relation"), "report_id", c("unit_number").cast("int").alias("unit_number"),
             casualty.alias("casualty_number"), "row_count",
         ))
-    return reduce(DataFrame.unionByName, parts)
+    return _union(parts, "relation string, report_id string, unit_number int, casualty_number int, row_count long")
 
 
 def _two_counts(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -155,9 +163,9 @@ def check_counts_reconcile(rel: Relations) -> DataFrame:
             c("left_count").alias("staging_row_count"),
             c("right_count").alias("raw_row_count"),
         )
-        for stg, raw in RECONCILE.items()
+        for stg, raw in RECONCILE.items() if rel.has(stg, raw)
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return _union(parts, "relation string, staging_row_count long, raw_row_count long")
 
 
 def check_single_release(raw_crash: DataFrame) -> DataFrame:
@@ -216,23 +224,29 @@ def _with_status(df: DataFrame) -> DataFrame:
 
 def staging_checks(rel: Relations) -> DataFrame:
     """The checks that read only raw and staging tables (run before marts are built)."""
+    rows = F.count(F.lit(1))
     parts = [_not_null_rows(rel, STAGING_RELATIONS)]
-    parts.append(_row("unique", "stg_crash", "report_id", F.count(F.lit(1)), check_unique(rel["stg_crash"])))
+    if rel.has("stg_crash"):
+        parts.append(_row("unique", "stg_crash", "report_id", rows, check_unique(rel["stg_crash"])))
     for (r, k), values in ACCEPTED.items():
-        if r.startswith("stg_"):
-            parts.append(_row("accepted_values", r, k, F.count(F.lit(1)), _accepted(rel, r, k, values)))
+        if r.startswith("stg_") and rel.has(r):
+            parts.append(_row("accepted_values", r, k, rows, _accepted(rel, r, k, values)))
     for r, k in RELATIONSHIPS:
-        parts.append(_row("relationships", r, k, F.count(F.lit(1)), _orphans(rel[r], rel["stg_crash"], k)))
+        if rel.has(r, "stg_crash"):
+            parts.append(_row("relationships", r, k, rows, _orphans(rel[r], rel["stg_crash"], k)))
     for r, keys in COMPOSITE_KEYS.items():
-        dup = rel[r].groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where(c("row_count") > 1)
-        parts.append(_row("composite_key", r, None, F.count(F.lit(1)), dup))
-    recon = check_counts_reconcile(rel)
-    for stg in RECONCILE:
-        parts.append(_row("counts_reconcile", stg, None, F.count_if(c("relation") == stg), recon))
-    parts.append(_row("single_release", "consolidate_crash", None, F.count(F.lit(1)),
-                      check_single_release(rel["raw_crash"])))
-    parts.append(_row("units_per_crash", "stg_units", None, F.count(F.lit(1)),
-                      check_units_per_crash(rel["stg_units"], rel["stg_crash"])))
+        if rel.has(r):
+            dup = rel[r].groupBy(*keys).agg(rows.alias("row_count")).where(c("row_count") > 1)
+            parts.append(_row("composite_key", r, None, rows, dup))
+    for stg, raw in RECONCILE.items():
+        if rel.has(stg, raw):
+            differ = F.count_if(c("left_count") != c("right_count"))
+            parts.append(_row("counts_reconcile", stg, None, differ, _two_counts(rel[stg], rel[raw])))
+    if rel.has("raw_crash"):
+        parts.append(_row("single_release", "consolidate_crash", None, rows, check_single_release(rel["raw_crash"])))
+    if rel.has("stg_units", "stg_crash"):
+        parts.append(_row("units_per_crash", "stg_units", None, rows,
+                          check_units_per_crash(rel["stg_units"], rel["stg_crash"])))
     return _with_status(reduce(DataFrame.unionByName, parts))
 
 
@@ -240,7 +254,7 @@ def mart_checks(rel: Relations, marts: tuple[str, ...] = MART_RELATIONS) -> Data
     """The checks that read the marts (run after marts are built)."""
     parts = [_not_null_rows(rel, marts)]
     for (r, k), values in ACCEPTED.items():
-        if r in marts:
+        if r in marts and rel.has(r):
             parts.append(_row("accepted_values", r, k, F.count(F.lit(1)), _accepted(rel, r, k, values)))
     return _with_status(reduce(DataFrame.unionByName, parts))
 

@@ -4,8 +4,10 @@ Staging models are exposed as temporary views over the stored raw tables.
 Each staging model is evaluated once for its strict casts and row count; the
 staging checks then decide which marts may be built.  A mart is skipped when
 a staging model it reads failed, or when a staging check with status
-``error`` reads a relation the mart reads.  Marts are stored (overwrite) in
-their documented order and the mart checks run on the stored tables.
+``error`` reads a relation the mart reads.  A table type that was never
+ingested skips its staging model and the marts that read it.  Marts are stored
+(overwrite) in their documented order and the mart checks run on the stored
+tables.
 """
 
 from __future__ import annotations
@@ -18,21 +20,11 @@ from pyspark.sql import functions as F
 from crashlake.operators import marts as M
 from crashlake.operators import quality as Q
 from crashlake.operators.staging import STAGING, strict_cast_violations
-from crashlake.plans.layers import MART_NAMES, Layers
-from crashlake.schemas import CASUALTY, CRASH, SPECS, UNITS
+from crashlake.plans.layers import MART_READS, STAGING_NAMES, Layers
 from crashlake.sources.store import Workspace
 
 log = logging.getLogger(__name__)
 
-STAGING_NAMES = {CRASH: "stg_crash", UNITS: "stg_units", CASUALTY: "stg_casualty"}
-# Relations each mart reads directly.
-MART_READS = {
-    "mart_crash_severity_trends": {"stg_crash"},
-    "mart_high_risk_locations": {"stg_crash"},
-    "mart_conditions_analysis": {"stg_crash"},
-    "mart_casualty_demographics": {"stg_casualty", "stg_crash"},
-    "mart_vehicle_analysis": {"stg_units", "stg_crash"},
-}
 # Relations each staging check reads, beyond the one it names.
 CHECK_ALSO_READS = {
     "relationships": {"stg_crash"},
@@ -52,6 +44,11 @@ def _check_reads(row) -> set[str]:
     return reads
 
 
+def store_mart(layers: Layers, store: Workspace, name: str) -> DataFrame:
+    """Store one mart in its documented order, replacing earlier content."""
+    return store.save(M.ordered(layers.mart(name), name), name)
+
+
 def build_models(store: Workspace) -> tuple[DataFrame, DataFrame]:
     """Build every model over the raw tables in ``store``.
 
@@ -63,20 +60,21 @@ def build_models(store: Workspace) -> tuple[DataFrame, DataFrame]:
     results = []
     staging_ok = {}
     for table_type, name in STAGING_NAMES.items():
-        raw = store.load(SPECS[table_type].raw_table)
-        stg = STAGING[table_type](raw)
-        stg.createOrReplaceTempView(name)
-        counts = raw.agg(
-            F.count_if(F.col("report_id").isNotNull()).alias("rows"),
-        ).collect()[0]
-        bad = strict_cast_violations(raw, table_type).limit(1).count()
-        ok = bad == 0
+        raw = layers.raw(table_type)
+        if raw is None:
+            staging_ok[name] = False
+            results.append((name, "staging", "skipped", None))
+            log.warning("staging model %s skipped: no %s rows were ingested", name, table_type)
+            continue
+        STAGING[table_type](raw).createOrReplaceTempView(name)
+        ok = strict_cast_violations(raw, table_type).isEmpty()
         staging_ok[name] = ok
-        results.append((name, "staging", "success" if ok else "error", int(counts.rows) if ok else None))
+        rows = raw.where(F.col("report_id").isNotNull()).count() if ok else None
+        results.append((name, "staging", "success" if ok else "error", rows))
         if not ok:
             log.error("staging model %s failed: a strict cast cannot read a value", name)
 
-    rel = layers.relations()
+    rel = layers.relations(without=frozenset(name for name, ok in staging_ok.items() if not ok))
     staging_checks = Q.staging_checks(rel).collect()
     failing = [r for r in staging_checks if r.status == "error"]
     blocked: set[str] = set()
@@ -85,13 +83,12 @@ def build_models(store: Workspace) -> tuple[DataFrame, DataFrame]:
         log.error("staging check %s on %s.%s failed with %d failures", r.check_type, r.relation, r.column_name, r.failures)
 
     stored = {}
-    for name in MART_NAMES:
-        reads = MART_READS[name]
+    for name, reads in MART_READS.items():
         if not all(staging_ok[s] for s in reads) or reads & blocked:
             results.append((name, "mart", "skipped", None))
             log.warning("mart %s skipped", name)
             continue
-        mart = store.save(M.ordered(layers.mart(name), name).coalesce(1), name)
+        mart = store_mart(layers, store, name)
         stored[name] = mart
         results.append((name, "mart", "success", mart.count()))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.operators import reports as R
+from crashlake.plans.build import store_mart
 from crashlake.plans.layers import MART_NAMES, Layers
 from crashlake.sources.store import Workspace
 
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 def load_marts(store: Workspace) -> dict[str, DataFrame]:
     """Build the marts from the stored raw tables and store them once."""
     layers = Layers(store=store)
-    return {name: store.save(layers.mart(name).coalesce(1), name) for name in MART_NAMES}
+    return {name: store_mart(layers, store, name) for name in MART_NAMES}
 
 
 def panels(marts: dict[str, DataFrame], lo: int | None = None, hi: int | None = None) -> dict[str, DataFrame]:

@@ -32,10 +32,10 @@ AUDIT_SCHEMA = "table_type string, files_used int, rows_before long, rows_after
 
 def _candidates(landing: Landing, releases: Releases, table_type: str, crash: DataFrame | None) -> DataFrame:
     """Rows after the year (Crash) or parent (children) filter, before deduplication."""
-    rows = landing.rows(table_type)
     if table_type == CRASH:
+        rows = landing.rows(CRASH, drop_empty=False)  # owned rows have a year, so none is empty
         return with_read_order(keep_owned_years(rows, releases, CRASH), releases, CRASH)
-    return keep_child_rows(used_child_rows(rows, releases, table_type), crash)
+    return keep_child_rows(used_child_rows(landing.rows(table_type), releases, table_type), crash)
 
 
 def ingest_releases(landing: Landing, store: Workspace, releases: Releases | None = None) -> DataFrame:
@@ -56,7 +56,10 @@ def ingest_releases(landing: Landing, store: Workspace, releases: Releases | Non
             continue
         candidates = _candidates(landing, releases, table_type, crash)
         rows_before = candidates.count()
-        deduped = dedup_on_available_keys(candidates, spec).select(*spec.all_columns)
+        # A key column that no file has can't tell rows apart; without any, whole rows are compared.
+        absent = [k for k in spec.keys if k not in landing.landed_rows(table_type).columns]
+        first = dedup_on_available_keys(candidates.drop(*absent), spec)
+        deduped = first.select(*(F.lit(None).cast("string").alias(k) if k in absent else k for k in spec.all_columns))
         written = Observation(f"{spec.raw_table}_rows")
         stored = store.save(deduped.observe(written, F.count(F.lit(1)).alias("n")), spec.raw_table)
         rows_after = int(written.get["n"])
@@ -68,5 +71,3 @@ def ingest_releases(landing: Landing, store: Workspace, releases: Releases | Non
         audit.append((table_type, used_counts.get(table_type, 0), rows_before, rows_after,
                       rows_before - rows_after, loaded))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
-
-

@@ -17,18 +17,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from crashlake.operators import marts as M
-from crashlake.operators.consolidate import consolidate_child, consolidate_crash
+from crashlake.operators.consolidate import consolidate_child, consolidate_crash, keep_owned_years
 from crashlake.operators.quality import Relations
 from crashlake.operators.releases import Releases, resolve_releases
 from crashlake.operators.staging import stg_casualty, stg_crash, stg_units
-from crashlake.schemas import CASUALTY, CRASH, SPECS, UNITS
+from crashlake.schemas import CASUALTY, CRASH, SPECS, TABLE_TYPES, UNITS
 from crashlake.sources.landing import Landing
 from crashlake.sources.store import Workspace
 
-MART_NAMES = (
-    "mart_crash_severity_trends", "mart_high_risk_locations", "mart_conditions_analysis",
-    "mart_casualty_demographics", "mart_vehicle_analysis",
-)
+STAGING_NAMES = {CRASH: "stg_crash", UNITS: "stg_units", CASUALTY: "stg_casualty"}
+# The staging tables that each mart reads.
+MART_READS = {
+    "mart_crash_severity_trends": {"stg_crash"},
+    "mart_high_risk_locations": {"stg_crash"},
+    "mart_conditions_analysis": {"stg_crash"},
+    "mart_casualty_demographics": {"stg_casualty", "stg_crash"},
+    "mart_vehicle_analysis": {"stg_units", "stg_crash"},
+}
+MART_NAMES = tuple(MART_READS)
 
 
 class Layers:
@@ -47,26 +53,34 @@ class Layers:
 
     # ------------------------------------------------------------ raw
     def _stored(self, table_type: str) -> DataFrame | None:
-        if self.store is not None and self.landing is None:
+        if self.landing is None and self.store.exists(SPECS[table_type].raw_table):
             return self.store.load(SPECS[table_type].raw_table)
         return None
 
     @cached_property
     def raw_crash(self) -> DataFrame | None:
         stored = self._stored(CRASH)
-        if stored is not None:
+        if stored is not None or self.landing is None:
             return stored
         if not self.releases.is_used(CRASH):
             return None
-        return consolidate_crash(self.landing.rows(CRASH), self.releases)
+        # Owned rows have a year, so none of them is empty.
+        return consolidate_crash(self.landing.rows(CRASH, drop_empty=False), self.releases)
+
+    @cached_property
+    def crash_ids(self) -> DataFrame | None:
+        """The report ids in ``raw_crash``, repeated ones too: keeping first rows never loses an id."""
+        if self.landing is None or not self.releases.is_used(CRASH):
+            return self.raw_crash
+        return keep_owned_years(self.landing.rows(CRASH, drop_empty=False), self.releases, CRASH).select("report_id")
 
     def _raw_child(self, table_type: str) -> DataFrame | None:
         stored = self._stored(table_type)
-        if stored is not None:
+        if stored is not None or self.landing is None:
             return stored
         if not self.releases.is_used(table_type):
             return None
-        return consolidate_child(self.landing.rows(table_type), self.releases, table_type, self.raw_crash)
+        return consolidate_child(self.landing.rows(table_type), self.releases, table_type, self.crash_ids)
 
     @cached_property
     def raw_units(self) -> DataFrame | None:
@@ -124,11 +138,14 @@ class Layers:
     def mart(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def relations(self) -> Relations:
-        """Every relation the quality checks read."""
-        tables = {
-            "raw_crash": self.raw_crash, "raw_units": self.raw_units, "raw_casualty": self.raw_casualty,
-            "stg_crash": self.stg_crash, "stg_units": self.stg_units, "stg_casualty": self.stg_casualty,
-        }
-        tables.update({name: self.mart(name) for name in MART_NAMES})
+    def relations(self, without: frozenset[str] = frozenset()) -> Relations:
+        """Every relation the quality checks read, as far as its input exists.
+
+        ``without`` names staging tables to leave out, and with them the marts that read them.
+        """
+        tables = {SPECS[t].raw_table: self.raw(t) for t in TABLE_TYPES if self.raw(t) is not None}
+        for table_type, name in STAGING_NAMES.items():
+            if SPECS[table_type].raw_table in tables and name not in without:
+                tables[name] = getattr(self, name)
+        tables.update({name: self.mart(name) for name, reads in MART_READS.items() if reads <= tables.keys()})
         return Relations(tables)

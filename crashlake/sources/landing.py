@@ -36,18 +36,22 @@ def not_all_missing(columns: list[str]) -> F.Column:
     return reduce(lambda a, b: a | b, present)
 
 
-def read_release_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def read_release_rows(rows: DataFrame, spec: TableSpec, drop_empty: bool = True) -> DataFrame:
     """Apply the missing-value rule to landed rows of one table type.
 
     Columns the landed table lacks come out as null, so releases whose headers
-    omit a column still align by name.
+    omit a column still align by name.  The test for empty rows reads every
+    column; readers that need some column to be present anyway turn it off with
+    ``drop_empty``, so that the scan reads only what they use.
     """
     present = [c for c in spec.columns if c in set(rows.columns)]
     data = [
         (missing_to_null(F.col(c)) if c in present else F.lit(None).cast("string")).alias(c)
         for c in spec.columns
     ]
-    kept = rows.where(not_all_missing(present)) if present else rows.limit(0)
+    if not present:
+        rows = rows.where(F.lit(False))
+    kept = rows.where(not_all_missing(present)) if present and drop_empty else rows
     return kept.select(F.col(SOURCE_FILE), F.col(ROW_NO).cast("long").alias(ROW_NO), *data)
 
 
@@ -68,9 +72,9 @@ class Landing:
         """Rows of every release file of a type, exactly as landed."""
         return self.table(SPECS[table_type].landing_table)
 
-    def rows(self, table_type: str) -> DataFrame:
+    def rows(self, table_type: str, drop_empty: bool = True) -> DataFrame:
         """Rows of every release file of a type, read with the missing-value rule."""
-        return read_release_rows(self.landed_rows(table_type), SPECS[table_type])
+        return read_release_rows(self.landed_rows(table_type), SPECS[table_type], drop_empty)
 
     def portal_pages(self) -> DataFrame:
         return self.table("portal_pages")

@@ -1,8 +1,7 @@
 """Continuous ingestion of crash rows as release files land.
 
-The stream appends every arriving row that some release could still own to a
-candidates table in the workspace, one folder per micro-batch named by its
-batch id.  Structured Streaming's checkpoint replays an interrupted batch
+The stream appends every arriving row to a candidates table in the workspace,
+one folder per micro-batch named by its batch id.  Structured Streaming's checkpoint replays an interrupted batch
 with the same id and data, and the batch folder is overwritten, so a restart
 neither loses nor repeats rows.
 
@@ -10,7 +9,7 @@ The consolidated crash table and the severity mart are functions of the
 candidates and the current listing: release resolution is applied when they
 are read, so rows whose year a later release takes over are withdrawn, and a
 repeated report id keeps the first row in read order whatever the arrival
-order.
+order. Rows may arrive before the listing names their file.
 """
 
 from __future__ import annotations
@@ -21,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crashlake.operators.consolidate import consolidate_crash, row_year
-from crashlake.operators.marts import mart_crash_severity_trends
-from crashlake.operators.releases import parse_release_range, list_release_files, resolve_releases
+from crashlake.operators.consolidate import consolidate_crash
+from crashlake.operators.marts import mart_crash_severity_trends, ordered
+from crashlake.operators.releases import resolve_releases
 from crashlake.operators.staging import stg_crash
-from crashlake.schemas import CRASH, SOURCE_FILE, SPECS
-from crashlake.sources.landing import read_release_rows
+from crashlake.schemas import CRASH, SPECS
+from crashlake.sources.landing import Landing, read_release_rows
 from crashlake.sources.store import Workspace
 
 log = logging.getLogger(__name__)
@@ -35,16 +34,6 @@ CANDIDATES = "crash_candidates"
 SEVERITY_MART = "mart_crash_severity_trends"
 
 
-def _ownable(rows: DataFrame, release_files: DataFrame) -> DataFrame:
-    """Rows whose own file parses and covers their year: only these can ever be owned."""
-    ranges = parse_release_range(list_release_files(release_files)).where(
-        (F.col("table_type") == CRASH) & F.col("covers")
-    ).select(F.col("file_name").alias("_file"), "range_start", "range_end")
-    year = row_year(F.col("year"))
-    cond = (F.col(SOURCE_FILE) == F.col("_file")) & year.between(F.col("range_start"), F.col("range_end"))
-    return rows.join(F.broadcast(ranges), cond, "left_semi")
-
-
 def current_crash(store: Workspace, release_files: DataFrame) -> DataFrame:
     """The consolidated crash table over every row that has arrived so far."""
     candidates = store.spark.read.parquet(store.path(CANDIDATES))
@@ -54,7 +43,7 @@ def current_crash(store: Workspace, release_files: DataFrame) -> DataFrame:
 def start_crash_stream(
     spark: SparkSession,
     source_dir: str,
-    release_files: DataFrame,
+    landing: Landing,
     store: Workspace,
     checkpoint_dir: str,
     maintain_mart: bool = False,
@@ -63,17 +52,18 @@ def start_crash_stream(
     """Start the stream over Parquet files of landed crash rows arriving in ``source_dir``.
 
     With ``maintain_mart`` the severity mart is rebuilt after every batch
-    from the current consolidated crashes and stored in the workspace.
+    from the current consolidated crashes and stored in the workspace; the
+    listing of ``landing`` is read afresh each time.
     """
     schema = spark.read.parquet(source_dir).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _ownable(read_release_rows(batch, SPECS[CRASH]), release_files)
+        rows = read_release_rows(batch, SPECS[CRASH])
         rows.write.mode("overwrite").parquet(f"{store.path(CANDIDATES)}/batch={batch_id}")
         if maintain_mart:
-            mart = mart_crash_severity_trends(stg_crash(current_crash(store, release_files)))
-            store.save(mart.coalesce(1), SEVERITY_MART)
+            mart = mart_crash_severity_trends(stg_crash(current_crash(store, landing.release_files())))
+            store.save(ordered(mart, SEVERITY_MART), SEVERITY_MART)
         log.info("crash stream batch %d applied", batch_id)
 
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir).start()
