@@ -8,6 +8,7 @@ functions and models.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -59,10 +60,27 @@ def grams(paragraph: Column) -> Column:
     return F.transform(F.array(words), with_pairs)[0]
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``key`` (names the row by id and text), ``place`` (from 0) and ``grams`` of each line with words."""
-    lines = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.select("key", "place", grams(F.col("line")).alias("grams")).where("size(grams) > 0")
+def lines(docs: DataFrame) -> DataFrame:
+    """``key`` (names the row by id and text), ``place`` (from 0) and ``line``, in lower case, of each line with words."""
+    found = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "line"))
+    return found.where(F.rlike("line", F.lit("[a-z0-9]")))
+
+
+def may_hold(line: Column, alike: float) -> Column:
+    """Whether a line can have the share ``alike`` of a notice's word pairs.
+
+    Of any pairs that are one more than a line may lack, it has at least one. So
+    the words of a notice's longest pairs, which few other lines hold, tell which lines
+    have to be cut into words; no notice is lost.
+    """
+    found = F.lit(False)
+    for _, notice in NOTICES:
+        words = re.findall("[a-z0-9]+", notice.lower())
+        pairs = sorted(set(zip(words, words[1:])), key=lambda x: (-len(x[0] + x[1]), x))
+        lacking = int(len(pairs) * (1 - alike) + 1e-9)
+        for one, two in pairs[: lacking + 1]:
+            found = found | (F.contains(line, F.lit(one)) & F.contains(line, F.lit(two)))
+    return found
 
 
 def likeness(grams: Column, notice: Column) -> Column:
@@ -89,7 +107,8 @@ def fit_licences(docs: DataFrame, plain: int = 6000) -> LicenceModel:
     good = known.select(F.col("family"), F.explode(F.array(*parts)).alias("grams"))
     told = [row["notice"] for row in known.collect()]
     clean = F.greatest(*(likeness(F.col("grams"), F.array(*map(F.lit, x))) for x in told)) < 0.5
-    other = paragraphs(docs).orderBy(F.xxhash64("key", "place"), "key", "place").limit(plain).where(clean).select(F.lit(NONE).alias("family"), "grams")
+    picked = lines(docs).orderBy(F.xxhash64("key", "place"), "key", "place").limit(plain)
+    other = picked.select(F.lit(NONE).alias("family"), grams(F.col("line")).alias("grams")).where(clean)
     families = [NONE, *sorted({x for x, _ in NOTICES})]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     weight = F.when(F.col("family") == NONE, 1.0).otherwise(20.0)
@@ -109,7 +128,10 @@ def licence_paragraphs(docs: DataFrame, model: LicenceModel, least: float = 0.5,
     the share ``alike`` of a notice's word pairs. Paragraphs without any n-gram that
     speaks for a licence can't reach that and aren't scored.
     """
-    some = paragraphs(docs).where(F.arrays_overlap("grams", F.array(*map(F.lit, model.telling))))
+    some = lines(docs).where(may_hold(F.col("line"), alike)).select("key", "place", grams(F.col("line")).alias("grams"))
+    some = some.where(F.arrays_overlap("grams", F.array(*map(F.lit, model.telling)).cast("array<string>")))
+    # Once stored, the model meets these lines alone: Spark can't move its work below the tests above.
+    some = stored(some, "licence-lines")
     scored = model.regression.transform(model.words.transform(some)).withColumn("chances", vector_to_array("probability"))
     families = F.array(*map(F.lit, model.families))
     named = scored.select("key", "place", "grams", families[F.col("prediction").cast("int")].alias("family"), F.array_max("chances").alias("probability"))
