@@ -53,10 +53,10 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
     strings = text.mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(data) - ANCHOR + 1])
     least = _least(strings, width)
-    # Strings that are the least of some passage, and those found again nearby.
+    # Strings that are the least of some passage, and those found again so near that their passages adjoin.
     low = ~_least(~np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)]), width)
     anchors = np.flatnonzero(low == strings)
-    again = (strings[anchors[1:]] == strings[anchors[:-1]]) & (np.diff(anchors) < width)
+    again = (strings[anchors[1:]] == strings[anchors[:-1]]) & (np.diff(anchors) <= width)
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     counts = np.diff(np.append(starts, len(least)))
     doubtful = np.zeros(len(starts), bool)
