@@ -7,6 +7,10 @@ repeats. The different ones go, by hash, into collections for which a
 Burrows-Wheeler transform is built. Its runs matter alone: where
 a run ends, the neighbours' common length is measured, and the matches of all
 other positions follow from these samples.
+
+A short string that very many documents hold, each with other text around it, gives more
+different segments than one collection can take. Their passages are counted by
+hash instead, which any number of machines can share.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm import text
@@ -29,6 +33,8 @@ MOST_STARTS = 600
 DEPTH = 1024
 #: Bytes of different segments that one index holds, on average.
 INDEX_BYTES = 3 << 20
+#: Different segments with the same least hash go into an index if they hold at most so many bytes.
+GROUP_BYTES = 1 << 20
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -151,6 +157,32 @@ def _indexed(table: pa.Table) -> pa.Table:
     return pa.table({"least": table.column("least").take(rows), "whole": table.column("whole").take(rows), "from": begin - first, "to": stop - first})
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each passage of each segment, and where in the segment it begins."""
+    for batch in batches:
+        for row in range(0, len(batch), 500):
+            parts = [np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column("bytes").slice(row, 500)]
+            data, offsets = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+            up, down = text.powers(1 << max(21, int(len(data)).bit_length()))
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
+            counts = np.diff(offsets) - LENGTH + 1
+            place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            starts = np.repeat(offsets[:-1], counts) + place
+            passage = text.mix((sums[starts + LENGTH] - sums[starts]) * down[starts]).view(np.int64)
+            rows = pa.array(np.repeat(np.arange(row, row + len(counts)), counts))
+            yield pa.RecordBatch.from_arrays([batch.column("least").take(rows), batch.column("whole").take(rows), pa.array(place), pa.array(passage)], ["least", "whole", "from", "passage"])
+
+
+def counted_spans(pieces: DataFrame) -> DataFrame:
+    """The repeated spans of segments, as from an index, by counting equal passages."""
+    passages = pieces.select("least", "whole", "bytes").mapInArrow(_passages, "least long, whole long, from long, passage long")
+    often = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
+    order = Window.partitionBy("least", "whole").orderBy("from")
+    runs = passages.join(often, "passage").withColumn("run", F.col("from") - F.row_number().over(order))
+    return runs.groupBy("least", "whole", "run").agg(F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to")).drop("run")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), 200):
@@ -181,13 +213,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = stored(rows.select("key", "text").mapInArrow(_segmented, "key long, least long, whole long, start long, size long, doubtful boolean"), "segments")
     kinds = found.groupBy("least", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("at"), F.max("size").alias("size"), F.max("doubtful").alias("doubtful"))
     kinds = stored(kinds, "kinds")
-    shared = kinds.groupBy("least").agg(F.count("*").alias("different"), F.max("doubtful").alias("any")).where("different > 1 or any").select("least")
-    unsure = kinds.join(shared, "least").select("least", "whole", "at.key", "at.start", "size")
-    total = unsure.agg(F.sum("size")).first()[0] or 0
+    shared = kinds.groupBy("least").agg(F.count("*").alias("different"), F.max("doubtful").alias("any"), F.sum("size").alias("bytes")).where("different > 1 or any")
+    unsure = kinds.join(shared.select("least", (F.col("bytes") > GROUP_BYTES).alias("large")), "least").select("least", "whole", "at.key", "at.start", "size", "large")
+    total = {x["large"]: x["size"] for x in unsure.groupBy("large").agg(F.sum("size").alias("size")).collect()}
     texts = rows.select("key", F.col("text").cast("binary").alias("text")).join(unsure, "key")
-    pieces = texts.select("least", "whole", F.expr("substring(text, cast(start + 1 as int), cast(size as int))").alias("bytes")).dropDuplicates(["least", "whole"])
-    placed = pieces.withColumn("index", F.pmod(F.xxhash64("least"), F.lit(total // INDEX_BYTES + 1)))
-    inner = stored(placed.groupBy("index").applyInArrow(_indexed, "least long, whole long, from long, to long"), "inner")
+    pieces = texts.select("least", "whole", "large", F.expr("substring(text, cast(start + 1 as int), cast(size as int))").alias("bytes")).dropDuplicates(["least", "whole"])
+    if True in total:
+        pieces = stored(pieces, "pieces")
+    placed = pieces.where("not large").withColumn("index", F.pmod(F.xxhash64("least"), F.lit(total.get(False, 0) // INDEX_BYTES + 1)))
+    inner = placed.groupBy("index").applyInArrow(_indexed, "least long, whole long, from long, to long")
+    if True in total:
+        inner = inner.union(counted_spans(pieces.where("large")))
+    inner = stored(inner, "inner")
     copied = kinds.where("n > 1").select("least", "whole", F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
     spans = found.select("key", "least", "whole", "start").join(copied.union(inner), ["least", "whole"])
     spans = spans.groupBy("key").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("spans"))
