@@ -25,7 +25,7 @@ from crashlake.llm import text
 from crashlake.llm.storage import stored
 
 #: Bytes of context.
-DEPTH = 4
+DEPTH = 5
 #: Ends each text; no UTF-8 text holds this byte.
 END = 0xFF
 BLOCK_BYTES = 28 << 20
@@ -148,12 +148,9 @@ def _estimated(nodes: DataFrame, leaf: bool) -> DataFrame:
     return nodes.select("context", "node", "zeros", "ones", "estimate", (1 / (1 + F.exp(F.least(gap, F.lit(700.0))))).alias("weight"), mixed.alias("mixed"))
 
 
-def _decisions(strings: DataFrame) -> DataFrame:
-    """The eight binary decisions of each string's last byte: where in the byte, and which way."""
-    places = F.sequence(F.lit(0), F.lit(7))
-    cut = strings.withColumn("place", F.explode(places)).withColumn("byte", F.col("string") % 256)
-    node = F.expr("cast(shiftleft(1L, place) + shiftright(byte, 8 - place) as int)")
-    return cut.select("*", F.expr("shiftright(string, 8)").alias("context"), node.alias("node"), F.expr("shiftright(byte, 7 - place) % 2").alias("bit"))
+def _by_context(strings: DataFrame) -> DataFrame:
+    """Add ``context`` and ``byte``, the last one, and bring each context's strings together."""
+    return strings.select("*", F.expr("shiftright(string, 8)").alias("context"), (F.col("string") % 256).alias("byte")).repartition("context")
 
 
 def string_probabilities(counts: DataFrame) -> DataFrame:
@@ -161,7 +158,10 @@ def string_probabilities(counts: DataFrame) -> DataFrame:
 
     ``counts``: ``string`` and ``n``, how often training texts hold it, maybe never.
     """
-    level = _decisions(counts).groupBy("context", "node").agg(F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"), F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
+    # The eight binary decisions of a byte are made only where its context's strings are: moving them would take eight times the room.
+    cut = _by_context(counts).withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    cut = cut.select("context", "n", F.expr("cast(shiftleft(1L, place) + shiftright(byte, 8 - place) as int)").alias("node"), F.expr("shiftright(byte, 7 - place) % 2").alias("bit"))
+    level = cut.groupBy("context", "node").agg(F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"), F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
     levels = [stored(_estimated(level, True), "contexts")]
     for depth in reversed(range(DEPTH)):
         shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
@@ -173,8 +173,12 @@ def string_probabilities(counts: DataFrame) -> DataFrame:
         above = known.select(F.col("context").alias("shorter"), "node", "sure", "rest")
         joined = levels.pop().withColumn("shorter", shorter).join(above, ["shorter", "node"])
         known = joined.select("context", "node", (F.col("sure") + F.col("rest") * F.col("weight") * F.col("estimate")).alias("sure"), (F.col("rest") * (1 - F.col("weight"))).alias("rest"))
-    chance = F.when(F.col("bit") == 1, F.col("sure")).otherwise(1 - F.col("sure"))
-    return _decisions(counts.select("string")).join(known, ["context", "node"]).groupBy("string").agg(F.sum(F.log10(chance)).alias("value"))
+    ones = known.groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("node", "sure"))).alias("ones"))
+    value = F.lit(0.0)
+    for place in range(8):
+        one = F.col("ones")[F.expr(f"cast({1 << place} + shiftright(byte, {8 - place}) as int)")]
+        value = value + F.log10(F.when(F.expr(f"shiftright(byte, {7 - place}) % 2 = 1"), one).otherwise(1 - one))
+    return _by_context(counts.select("string")).join(ones, "context").select("string", value.alias("value"))
 
 
 class Lookup:
