@@ -14,26 +14,33 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.storage import literal_table, stored
 
-#: Customary notices of each licence family.
+#: Customary notices of each licence family. SPDX tags stand without their first word, which
+#: all have in common: with it, a tag of any other licence would be too much like them.
 NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("apache", "You may not use this file except in compliance with the License. SPDX-License-Identifier: Apache-2.0"),
+    ("apache", "You may not use this file except in compliance with the License."),
+    ("apache", "License-Identifier: Apache-2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
-    ("bsd", "This code is distributed under the BSD 3-Clause License. SPDX-License-Identifier: BSD-3-Clause"),
+    ("bsd", "This code is distributed under the BSD 3-Clause License."),
+    ("bsd", "License-Identifier: BSD-3-Clause"),
     ("creative_commons", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("creative_commons", "Licensed under CC BY-NC 4.0."),
     ("creative_commons", "Licensed under CC BY-SA 4.0."),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."),
     ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. SPDX-License-Identifier: MIT"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
+    ("mit", "License-Identifier: MIT"),
     ("mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
+#: A wrapped notice has at most so many lines, and after its first one so many characters, indents and comment signs included.
+MOST_LINES = max(len(x.split()) for _, x in NOTICES)
+REACH = 3 * max(len(x) for _, x in NOTICES)
 NONE = "none"
 _PAIR = " "
 
@@ -66,6 +73,26 @@ def lines(docs: DataFrame) -> DataFrame:
     return found.where(F.rlike("line", F.lit("[a-z0-9]")))
 
 
+def stretches(docs: DataFrame, alike: float) -> DataFrame:
+    """Each line that may begin a notice, ``alone`` and once more with the lines after it: ``key``, ``place``, ``alone`` and ``line``.
+
+    Only lines of the same paragraph are joined; a line without words ends it. Places of neighbouring lines follow each other.
+    """
+    parts = F.split(F.lower("text"), r"\n(?:[^a-z0-9\n]*+\n)++")
+    found = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.posexplode(parts).alias("part", "paragraph")).where(may_hold(F.col("paragraph"), alike))
+
+    def with_next(held: Column) -> Column:
+        after = lambda i: F.substring(F.array_join(F.slice(held, i + 2, F.lit(MOST_LINES)), "\n"), 1, REACH)
+        return F.transform(held, lambda x, i: F.struct(i.alias("at"), x.alias("line"), after(i).alias("after")))
+
+    # Each line takes along only what follows it nearby, not the whole paragraph.
+    found = found.select("key", "part", F.inline(F.transform(F.array(F.split("paragraph", "\n")), with_next)[0]))
+    both = F.array(F.struct(F.lit(True).alias("alone"), F.col("line")), F.struct(F.lit(False).alias("alone"), F.concat("line", F.lit("\n"), "after").alias("line")))
+    kinds = F.when(F.col("after") != "", both).otherwise(F.slice(both, 1, 1))
+    place = F.expr("shiftleft(cast(part as long), 32) + at").alias("place")
+    return found.select("key", place, F.inline(kinds)).where(may_hold(F.col("line"), alike))
+
+
 def may_hold(line: Column, alike: float) -> Column:
     """Whether a line can have the share ``alike`` of a notice's word pairs.
 
@@ -97,7 +124,8 @@ def fit_licences(docs: DataFrame, plain: int = 6000) -> LicenceModel:
     """Learn from the notices, whole and in halves, and from ``plain`` paragraphs of documents.
 
     The paragraphs are those of the least hashes, so that they are the same on every
-    run; any that hold half of a notice's word pairs are left out. Together they form the class
+    run; any that hold half of a notice's word pairs, or that have half of their own from
+    a notice, as lines of a wrapped one do, are left out. Together they form the class
     without licence, which outweighs the others unless n-grams speak for one.
     """
     spark = docs.sparkSession
@@ -106,7 +134,8 @@ def fit_licences(docs: DataFrame, plain: int = 6000) -> LicenceModel:
     parts = [F.col("notice"), F.slice("notice", 1, F.greatest(size / 2, F.lit(1)).cast("int")), F.slice("notice", (size / 3).cast("int") + 1, size)]
     good = known.select(F.col("family"), F.explode(F.array(*parts)).alias("grams"))
     told = [row["notice"] for row in known.collect()]
-    clean = F.greatest(*(likeness(F.col("grams"), F.array(*map(F.lit, x))) for x in told)) < 0.5
+    known_pairs = [F.array(*map(F.lit, x)) for x in told]
+    clean = F.greatest(*(likeness(F.col("grams"), x) for x in known_pairs), *(likeness(x, F.col("grams")) for x in known_pairs)) < 0.5
     picked = lines(docs).orderBy(F.xxhash64("key", "place"), "key", "place").limit(plain)
     other = picked.select(F.lit(NONE).alias("family"), grams(F.col("line")).alias("grams")).where(clean)
     families = [NONE, *sorted({x for x, _ in NOTICES})]
@@ -122,22 +151,30 @@ def fit_licences(docs: DataFrame, plain: int = 6000) -> LicenceModel:
 
 
 def licence_paragraphs(docs: DataFrame, model: LicenceModel, least: float = 0.5, alike: float = 0.6) -> DataFrame:
-    """The paragraphs that hold a licence notice: ``key``, ``place``, ``family``, ``probability`` and ``likeness``.
+    """The licence notices in texts: ``key``, ``place`` (of the first line), ``family``, ``probability`` and ``likeness``.
 
-    A family counts if its probability is ``least`` or more and the paragraph has
-    the share ``alike`` of a notice's word pairs. Paragraphs without any n-gram that
+    A notice is a line, or several of a paragraph over which it is wrapped. A family counts if
+    its probability is ``least`` or more and the lines have
+    the share ``alike`` of a notice's word pairs. Lines without any n-gram that
     speaks for a licence can't reach that and aren't scored.
     """
-    some = lines(docs).where(may_hold(F.col("line"), alike)).select("key", "place", grams(F.col("line")).alias("grams"))
+    # Lines joined may hold more than the notice: what no notice says has no say in its family.
+    told = sorted({x for row in notices(docs.sparkSession).collect() for x in row["notice"]})
+    some = stretches(docs, alike).select("key", "place", "alone", grams(F.col("line")).alias("grams"))
+    some = some.withColumn("grams", F.when(F.col("alone"), F.col("grams")).otherwise(F.array_intersect("grams", F.array(*map(F.lit, told)))))
     some = some.where(F.arrays_overlap("grams", F.array(*map(F.lit, model.telling)).cast("array<string>")))
     # Once stored, the model meets these lines alone: Spark can't move its work below the tests above.
     some = stored(some, "licence-lines")
     scored = model.regression.transform(model.words.transform(some)).withColumn("chances", vector_to_array("probability"))
     families = F.array(*map(F.lit, model.families))
-    named = scored.select("key", "place", "grams", families[F.col("prediction").cast("int")].alias("family"), F.array_max("chances").alias("probability"))
+    named = scored.select("key", "place", "alone", "grams", families[F.col("prediction").cast("int")].alias("family"), F.array_max("chances").alias("probability"))
     close = named.where((F.col("family") != NONE) & (F.col("probability") >= least)).join(notices(docs.sparkSession), "family")
-    best = close.groupBy("key", "place", "family", "probability").agg(F.max(likeness(F.col("grams"), F.col("notice"))).alias("likeness"))
-    return best.where(F.col("likeness") >= alike)
+    best = close.groupBy("key", "place", "alone", "family", "probability").agg(F.max(likeness(F.col("grams"), F.col("notice"))).alias("likeness")).where(F.col("likeness") >= alike)
+    # A line that is a notice by itself counts. Lines joined count if the notice isn't also found from the next line on.
+    best = best.groupBy("key", "place", "family").agg(F.max("alone").alias("alone"), F.max_by(F.struct("probability", "likeness"), "alone").alias("best"))
+    after = F.lead("place").over(Window.partitionBy("key", "family").orderBy("place"))
+    whole = best.withColumn("after", after).where(F.col("alone") | F.col("after").isNull() | (F.col("after") > F.col("place") + 1))
+    return whole.select("key", "place", "family", "best.probability", "best.likeness")
 
 
 def document_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
