@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlake.llm import context_tree, decontamination, licences, near_duplicates, piece_tokenizer, quality, repeated_passages, secret_scan, url_rules, vector_links
+from crashlake.llm import context_tree, decontamination, licences, mixing, near_duplicates, piece_tokenizer, quality, repeated_passages, secret_scan, url_rules, vector_links
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -18,6 +18,9 @@ URL_RULES = [
     ("block", "net", "/fr/"),
 ]
 
+#: Weights of the sources of a mix, in the order of their names and from the start again.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 #: From this score on, a text counts as good.
 GOOD_SCORE = 0.3
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -119,3 +122,12 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere."""
     found = repeated_passages.remove_repeats(_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    docs = _table(spark, root, "documents")
+    order = Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())
+    place = (F.row_number().over(order) - 1) % len(SOURCE_WEIGHTS) + 1
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), place).alias("weight"))
+    return mixing.mix_sources(docs, weights).select("doc_id", "size", "source_size", "target", "taken", "source", "passes")
