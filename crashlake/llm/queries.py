@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlake.llm import context_tree, decontamination, licences, mixing, near_duplicates, piece_tokenizer, quality, repeated_passages, secret_scan, url_rules, vector_links
+from crashlake.llm import context_tree, decontamination, licences, mixing, near_duplicates, piece_tokenizer, quality, repeated_passages, secret_scan, url_rules, vector_links, whitening
+from crashlake.llm.storage import stored
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [
@@ -131,3 +132,26 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     place = (F.row_number().over(order) - 1) % len(SOURCE_WEIGHTS) + 1
     weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), place).alias("weight"))
     return mixing.mix_sources(docs, weights).select("doc_id", "size", "source_size", "target", "taken", "source", "passes")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every embedding vector on the eight components of most variance.
+
+    Entries are first scaled to whole numbers; those of 2**40 or more count as not finite. ``deviation`` is
+    exact, and null where it exceeds a long. A component without variance has null places.
+    """
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.when(F.abs(c) < 2.0**40, F.floor(1024 * c) + 100000))
+    rows = stored(whitening.usable_vectors(_table(spark, root, "embeddings").select("vec_id", scaled.alias("x")), "x"), "scaled")
+    fitted = whitening.fit_whitening(rows, "x")
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    sums = rows.select(F.posexplode("x").alias("place", "value")).groupBy("place").agg(F.sum(F.col("value").cast("decimal(20,0)")).alias("total"))
+    total = F.array(*(F.lit(x.total).cast("decimal(38,0)") for x in sorted(sums.collect())))
+    apart = F.zip_with("x", total, lambda x, s: F.try_subtract((F.lit(fitted.n) * x.cast("decimal(19,0)")).cast("decimal(38,0)"), s).cast("decimal(38,0)"))
+    squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, x: F.try_add(total, F.try_multiply(x, x).cast("decimal(38,0)")).cast("decimal(38,0)"))
+    placed = whitening.whiten(rows.withColumn("deviation", squares.try_cast("long")), "x", fitted)
+    explained = F.array(*(F.lit(float(x)) for x in fitted.explained))
+    return placed.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+        F.nanvl("value", F.lit(None)).alias("whitened"), F.element_at(explained, F.col("place") + 1).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
+    )
