@@ -147,7 +147,7 @@ def stg_casualty(spark: SparkSession, root: str) -> DataFrame:
 
 def strict_cast_violations(spark: SparkSession, root: str) -> DataFrame:
     lay = layers(spark, root)
-    parts = [strict_cast_violations_op(lay.raw(t), t) for t in TABLE_TYPES if lay.raw(t) is not None]
+    parts = [strict_cast_violations_op(lay.raw(t), t) for t in TABLE_TYPES]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -320,8 +320,8 @@ def location_crash_types(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_children_report(spark: SparkSession, root: str) -> DataFrame:
     lay = layers(spark, root)
-    units = lay.stg_units if lay.raw_units is not None else None
-    casualties = lay.stg_casualty if lay.raw_casualty is not None else None
+    units = lay.stg_units if lay.has(UNITS) else None
+    casualties = lay.stg_casualty if lay.has(CASUALTY) else None
     return X.missing_children_report(lay.stg_crash, units, casualties)
 
 
@@ -361,10 +361,18 @@ def check_units_per_crash(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All 45 checks, over raw tables that are consolidated and stored once."""
+    """All 45 checks, over raw tables that are consolidated and stored once.
+
+    The marts are stored only when no staging check has status ``error``, and then their checks read what was stored.
+    """
     store = Workspace.fresh(spark, "quality")
     ingest.ingest_releases(Landing(spark, root), store)
-    return Q.quality_report(Layers(store=store).relations())
+    lay = Layers(store=store)
+    relations = lay.relations()
+    staging = Q.staging_checks(relations).collect()
+    if all(check.status != "error" for check in staging):
+        relations = Q.Relations(relations.tables | {name: build.store_mart(lay, store, name) for name in Q.MART_RELATIONS})
+    return spark.createDataFrame(staging, Q.REPORT_COLUMNS_SCHEMA).unionByName(Q.mart_checks(relations))
 
 
 # ---------------------------------------------------------------- portal pages and archives

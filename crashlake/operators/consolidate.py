@@ -26,6 +26,8 @@ from crashlake.schemas import CRASH, ROW_NO, SOURCE_FILE, SPECS, TableSpec
 log = logging.getLogger(__name__)
 
 FILE_RANK = "_file_rank"
+# Rows without a report id are dealt over so many keys in joins on it.
+NULL_SPREAD = 32
 
 
 def row_year(year: Column | str) -> Column:
@@ -131,23 +133,34 @@ def consolidate_crash(crash_rows: DataFrame, releases: Releases) -> DataFrame:
     return _finish(dedup_on_available_keys(ordered, spec), spec)
 
 
+def match_ids(rows: DataFrame, ids: DataFrame, how: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose ``report_id`` is among ``ids`` (``how`` = left_semi) or is not (left_anti); null equals null.
+
+    An inner join adds the columns ``carry`` of ``ids``, which must then hold each id once.
+
+    The join compares plain values. Rows without an id, which can be many, are spread over
+    several keys, and a missing id in ``ids`` is given once for each of them.
+    """
+    missing = F.col("report_id").isNull()
+    spread = F.when(missing, F.pmod(F.xxhash64(SOURCE_FILE, ROW_NO), F.lit(NULL_SPREAD)) + 1).otherwise(0)
+    known = ids.where(~missing).select(F.col("report_id").alias("_id"), F.lit(0).cast("long").alias("_spread"), *carry)
+    unknown = ids.where(missing).limit(1).select(
+        F.lit("").alias("_id"), F.explode(F.sequence(F.lit(1).cast("long"), F.lit(NULL_SPREAD).cast("long"))).alias("_spread"), *carry)
+    same = (F.coalesce("report_id", F.lit("")) == F.col("_id")) & (spread == F.col("_spread"))
+    return rows.join(known.union(unknown), same, how).drop("_id", "_spread")
+
+
 def keep_child_rows(children: DataFrame, crash: DataFrame | None) -> DataFrame:
     """Child rows whose report id survived in Crash; null matches null.
 
     ``crash`` is ``None`` when no Crash file is used, and then nothing is filtered.
     """
-    if crash is None:
-        return children
-    parents = crash.select(F.col("report_id").alias("_parent_id"))
-    return children.join(parents, F.col("report_id").eqNullSafe(F.col("_parent_id")), "left_semi")
+    return children if crash is None else match_ids(children, crash, "left_semi")
 
 
 def orphan_rows(children: DataFrame, crash: DataFrame | None) -> DataFrame:
     """Child rows the parent filter removes (no surviving crash, null matching null)."""
-    if crash is None:
-        return children.limit(0)
-    parents = crash.select(F.col("report_id").alias("_parent_id"))
-    return children.join(parents, F.col("report_id").eqNullSafe(F.col("_parent_id")), "left_anti")
+    return children.limit(0) if crash is None else match_ids(children, crash, "left_anti")
 
 
 def used_child_rows(child_rows: DataFrame, releases: Releases, table_type: str) -> DataFrame:

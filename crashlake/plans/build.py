@@ -61,7 +61,7 @@ def build_models(store: Workspace) -> tuple[DataFrame, DataFrame]:
     staging_ok = {}
     for table_type, name in STAGING_NAMES.items():
         raw = layers.raw(table_type)
-        if raw is None:
+        if not layers.has(table_type):
             staging_ok[name] = False
             results.append((name, "staging", "skipped", None))
             log.warning("staging model %s skipped: no %s rows were ingested", name, table_type)

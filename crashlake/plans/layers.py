@@ -7,11 +7,13 @@ resolution, which is a handful of rows taken from the folder listing.
 
 ``raw`` tables can come from the landing area (consolidated on the fly) or
 from a :class:`~crashlake.sources.store.Workspace` where an ingestion run
-stored them.
+stored them. A table type that no release file has gives an empty table with
+the same columns, so everything built on it is empty too instead of missing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -21,7 +23,7 @@ from crashlake.operators.consolidate import consolidate_child, consolidate_crash
 from crashlake.operators.quality import Relations
 from crashlake.operators.releases import Releases, resolve_releases
 from crashlake.operators.staging import stg_casualty, stg_crash, stg_units
-from crashlake.schemas import CASUALTY, CRASH, SPECS, TABLE_TYPES, UNITS
+from crashlake.schemas import CASUALTY, CRASH, ROW_NO, SPECS, TABLE_TYPES, UNITS
 from crashlake.sources.landing import Landing
 from crashlake.sources.store import Workspace
 
@@ -52,45 +54,48 @@ class Layers:
         return resolve_releases(self.landing.release_files())
 
     # ------------------------------------------------------------ raw
-    def _stored(self, table_type: str) -> DataFrame | None:
-        if self.landing is None and self.store.exists(SPECS[table_type].raw_table):
-            return self.store.load(SPECS[table_type].raw_table)
-        return None
+    def has(self, table_type: str) -> bool:
+        """Whether any release of this table type is used, or was when the tables were stored."""
+        if self.landing is None:
+            return self.store.exists(SPECS[table_type].raw_table)
+        return self.releases.is_used(table_type)
+
+    def _raw(self, table_type: str, consolidated: Callable[[], DataFrame]) -> DataFrame:
+        spec = SPECS[table_type]
+        if not self.has(table_type):
+            spark = (self.landing or self.store).spark
+            return spark.createDataFrame([], ", ".join(f"{c} {'long' if c == ROW_NO else 'string'}" for c in spec.all_columns))
+        return self.store.load(spec.raw_table) if self.landing is None else consolidated()
 
     @cached_property
-    def raw_crash(self) -> DataFrame | None:
-        stored = self._stored(CRASH)
-        if stored is not None or self.landing is None:
-            return stored
-        if not self.releases.is_used(CRASH):
-            return None
+    def raw_crash(self) -> DataFrame:
         # Owned rows have a year, so none of them is empty.
-        return consolidate_crash(self.landing.rows(CRASH, drop_empty=False), self.releases)
+        return self._raw(CRASH, lambda: consolidate_crash(self.landing.rows(CRASH, drop_empty=False), self.releases))
 
     @cached_property
     def crash_ids(self) -> DataFrame | None:
-        """The report ids in ``raw_crash``, repeated ones too: keeping first rows never loses an id."""
-        if self.landing is None or not self.releases.is_used(CRASH):
+        """The report ids in ``raw_crash``, repeated ones too: keeping first rows never loses an id.
+
+        ``None`` without a Crash file, since then no child row is dropped for want of a crash.
+        """
+        if not self.has(CRASH):
+            return None
+        if self.landing is None:
             return self.raw_crash
         return keep_owned_years(self.landing.rows(CRASH, drop_empty=False), self.releases, CRASH).select("report_id")
 
-    def _raw_child(self, table_type: str) -> DataFrame | None:
-        stored = self._stored(table_type)
-        if stored is not None or self.landing is None:
-            return stored
-        if not self.releases.is_used(table_type):
-            return None
-        return consolidate_child(self.landing.rows(table_type), self.releases, table_type, self.crash_ids)
+    def _raw_child(self, table_type: str) -> DataFrame:
+        return self._raw(table_type, lambda: consolidate_child(self.landing.rows(table_type), self.releases, table_type, self.crash_ids))
 
     @cached_property
-    def raw_units(self) -> DataFrame | None:
+    def raw_units(self) -> DataFrame:
         return self._raw_child(UNITS)
 
     @cached_property
-    def raw_casualty(self) -> DataFrame | None:
+    def raw_casualty(self) -> DataFrame:
         return self._raw_child(CASUALTY)
 
-    def raw(self, table_type: str) -> DataFrame | None:
+    def raw(self, table_type: str) -> DataFrame:
         return {CRASH: self.raw_crash, UNITS: self.raw_units, CASUALTY: self.raw_casualty}[table_type]
 
     # ------------------------------------------------------------ staging
@@ -139,13 +144,11 @@ class Layers:
         return getattr(self, name)
 
     def relations(self, without: frozenset[str] = frozenset()) -> Relations:
-        """Every relation the quality checks read, as far as its input exists.
+        """Every relation the quality checks read.
 
         ``without`` names staging tables to leave out, and with them the marts that read them.
         """
-        tables = {SPECS[t].raw_table: self.raw(t) for t in TABLE_TYPES if self.raw(t) is not None}
-        for table_type, name in STAGING_NAMES.items():
-            if SPECS[table_type].raw_table in tables and name not in without:
-                tables[name] = getattr(self, name)
+        tables = {SPECS[t].raw_table: self.raw(t) for t in TABLE_TYPES}
+        tables.update({name: getattr(self, name) for name in STAGING_NAMES.values() if name not in without})
         tables.update({name: self.mart(name) for name, reads in MART_READS.items() if reads <= tables.keys()})
         return Relations(tables)
