@@ -10,6 +10,7 @@ job reads whole tables. What it stores goes to a new folder under the one that
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -386,10 +387,23 @@ def new_resources(spark: SparkSession, root: str) -> DataFrame:
     return portal.new_resources(portal.resource_links(landing.portal_pages()), landing.release_files())
 
 
-def refresh_portal_resources(spark: SparkSession, root: str) -> DataFrame:
-    """The files to fetch: each new linked file once, with the newest page's link."""
+def refresh_portal_resources(
+    spark: SparkSession, root: str, landing_dir: str | None = None, fetch: Callable[[dict], bytes] | None = None
+) -> DataFrame:
+    """The files to fetch: each new linked file once, with the newest page's link.
+
+    With ``fetch``, which gets a row of the result as a dict and returns the file's bytes, the files are also
+    fetched into ``landing_dir``, and archives expanded there. A failed one is logged and the others go on.
+    """
     landing = Landing(spark, root)
-    return portal.files_to_fetch(landing.portal_pages(), landing.release_files())
+    wanted = portal.files_to_fetch(landing.portal_pages(), landing.release_files())
+    if fetch is not None:
+        store = Workspace.fresh(spark, "fetch")
+        wanted = store.save(wanted, "wanted")
+        fetched = store.save(portal.fetch_files(wanted, landing_dir, fetch), "fetched")
+        for row in fetched.where("status = 'failed'").toLocalIterator():
+            log.warning("%s was not fetched: %s", row.file_name, row.error)
+    return wanted
 
 
 def unzip_archives(spark: SparkSession, root: str) -> DataFrame:
