@@ -2,9 +2,8 @@
 
 Every check returns its violating rows (none means pass).  The 45 declared
 instances are listed in ``NOT_NULL``, ``ACCEPTED`` and the instance lists
-below; :func:`quality_report` evaluates them all in one Spark job, fusing the
-31 not-null checks into one aggregate per relation so each table is scanned
-once for them.
+below. The report needs only how many rows violate each, so it reads a table
+once for all checks on rows and once for all checks on keys.
 """
 
 from __future__ import annotations
@@ -197,17 +196,68 @@ REPORT_COLUMNS_SCHEMA = (
 )
 
 
-def _row(check_type: str, relation: str, column: str | None, failures: Column, source: DataFrame) -> DataFrame:
-    return source.agg(failures.cast("long").alias("failures")).select(
-        F.lit(check_type).alias("check_type"), F.lit(relation).alias("relation"),
-        F.lit(column).cast("string").alias("column_name"), "failures",
-    )
+_FACT = "array<struct<check_type:string,relation:string,column_name:string,failures:bigint>>"
 
 
-def _not_null_rows(rel: Relations, relations: tuple[str, ...]) -> DataFrame:
-    return check_not_null(rel, relations).select(
-        F.lit("not_null").alias("check_type"), "relation", "column_name", "failures"
-    )
+def _fact(check_type: str, relation: str, column: str | None, failures: Column) -> Column:
+    return F.struct(F.lit(check_type).alias("check_type"), F.lit(relation).alias("relation"),
+                    F.lit(column).cast("string").alias("column_name"), failures.cast("long").alias("failures"))
+
+
+def _row_facts(rel: Relations, relations: tuple[str, ...]) -> DataFrame:
+    """Null counts, numbers of distinct unaccepted values and row counts, from one aggregate for each relation."""
+    parts = []
+    for name in filter(rel.has, relations):
+        facts = {("not_null", k): F.count_if(c(k).isNull()) for k in NOT_NULL.get(name, ())}
+        facts |= {("accepted_values", k): F.count_distinct(F.when(~c(k).isin(*v), c(k))) for (r, k), v in ACCEPTED.items() if r == name}
+        facts["rows", None] = F.count(F.lit(1))
+        counted = rel[name].agg(*(value.alias(f"fact_{i}") for i, value in enumerate(facts.values())))
+        parts.append(counted.select(F.array(*(_fact(t, name, k, c(f"fact_{i}")) for i, (t, k) in enumerate(facts))).alias("facts")))
+    return reduce(DataFrame.union, parts)
+
+
+def _table_checks(rel: Relations) -> DataFrame:
+    """Checks on rows of staging tables, and those that compare row counts."""
+    raw = tuple(name for name in RECONCILE.values() if rel.has(name))
+    # One row for each relation: all of them fit into one array.
+    facts = _row_facts(rel, STAGING_RELATIONS + raw).agg(F.flatten(F.collect_list("facts")).alias("facts"))
+
+    def rows(name: str) -> Column:
+        return F.element_at(F.filter("facts", lambda x: (x["check_type"] == "rows") & (x["relation"] == name)), 1)["failures"]
+
+    derived = [_fact("counts_reconcile", stg, None, (rows(stg) != rows(name)).cast("int")) for stg, name in RECONCILE.items() if rel.has(stg, name)]
+    if rel.has("stg_units", "stg_crash"):
+        ratio = F.try_divide(rows("stg_units").cast("double"), rows("stg_crash").cast("double"))
+        outside = F.coalesce(~ratio.between(*UNITS_PER_CRASH_RANGE), F.lit(False))
+        derived.append(_fact("units_per_crash", "stg_units", None, outside.cast("int")))
+    kept = F.filter("facts", lambda x: x["check_type"] != "rows")
+    return facts.select(F.inline(F.concat(kept, F.array(*derived).cast(_FACT))))
+
+
+def _key_checks(rel: Relations) -> DataFrame:
+    """Repeated keys and children without a crash, from one pass over the keys of all staging tables."""
+    keys = ("report_id", "unit_number", "casualty_number")
+    named = {"stg_crash": ("report_id",), **COMPOSITE_KEYS}
+    rows = reduce(DataFrame.union, [
+        rel[r].select(F.lit(r).alias("relation"), *((c(k) if k in own else F.lit(None)).cast("string").alias(k) for k in keys))
+        for r, own in named.items() if rel.has(r)
+    ])
+    groups = rows.groupBy("relation", *keys).agg(F.count(F.lit(1)).alias("n"))
+
+    def of(r: str, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(c("relation") == r, value)), F.lit(0))
+
+    repeated = F.when(c("n") > 1, 1).otherwise(0)
+    reports = groups.groupBy("report_id").agg(
+        *(of(r, repeated).alias(f"{r}_repeated") for r in named), *(of(r, c("n")).alias(f"{r}_rows") for r in named))
+    facts = []
+    if rel.has("stg_crash"):
+        facts.append(("unique", "stg_crash", "report_id", F.when(c("report_id").isNotNull(), c("stg_crash_repeated"))))
+        orphan = c("report_id").isNotNull() & (c("stg_crash_rows") == 0)
+        facts += [("relationships", r, k, F.when(orphan, c(f"{r}_rows"))) for r, k in RELATIONSHIPS if rel.has(r)]
+    facts += [("composite_key", r, None, c(f"{r}_repeated")) for r in COMPOSITE_KEYS if rel.has(r)]
+    summed = reports.agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(f"fact_{i}") for i, (*_, value) in enumerate(facts)))
+    return summed.select(F.inline(F.array(*(_fact(t, r, k, c(f"fact_{i}")) for i, (t, r, k, _) in enumerate(facts)))))
 
 
 def _with_status(df: DataFrame) -> DataFrame:
@@ -224,39 +274,18 @@ def _with_status(df: DataFrame) -> DataFrame:
 
 def staging_checks(rel: Relations) -> DataFrame:
     """The checks that read only raw and staging tables (run before marts are built)."""
-    rows = F.count(F.lit(1))
-    parts = [_not_null_rows(rel, STAGING_RELATIONS)]
-    if rel.has("stg_crash"):
-        parts.append(_row("unique", "stg_crash", "report_id", rows, check_unique(rel["stg_crash"])))
-    for (r, k), values in ACCEPTED.items():
-        if r.startswith("stg_") and rel.has(r):
-            parts.append(_row("accepted_values", r, k, rows, _accepted(rel, r, k, values)))
-    for r, k in RELATIONSHIPS:
-        if rel.has(r, "stg_crash"):
-            parts.append(_row("relationships", r, k, rows, _orphans(rel[r], rel["stg_crash"], k)))
-    for r, keys in COMPOSITE_KEYS.items():
-        if rel.has(r):
-            dup = rel[r].groupBy(*keys).agg(rows.alias("row_count")).where(c("row_count") > 1)
-            parts.append(_row("composite_key", r, None, rows, dup))
-    for stg, raw in RECONCILE.items():
-        if rel.has(stg, raw):
-            differ = F.count_if(c("left_count") != c("right_count"))
-            parts.append(_row("counts_reconcile", stg, None, differ, _two_counts(rel[stg], rel[raw])))
+    parts = []
+    if any(map(rel.has, STAGING_RELATIONS)):
+        parts += [_table_checks(rel), _key_checks(rel)]
     if rel.has("raw_crash"):
-        parts.append(_row("single_release", "consolidate_crash", None, rows, check_single_release(rel["raw_crash"])))
-    if rel.has("stg_units", "stg_crash"):
-        parts.append(_row("units_per_crash", "stg_units", None, rows,
-                          check_units_per_crash(rel["stg_units"], rel["stg_crash"])))
-    return _with_status(reduce(DataFrame.unionByName, parts))
+        overlaps = check_single_release(rel["raw_crash"]).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(overlaps.select(F.inline(F.array(_fact("single_release", "consolidate_crash", None, c("n"))))))
+    return _with_status(_union(parts, "check_type string, relation string, column_name string, failures long"))
 
 
 def mart_checks(rel: Relations, marts: tuple[str, ...] = MART_RELATIONS) -> DataFrame:
     """The checks that read the marts (run after marts are built)."""
-    parts = [_not_null_rows(rel, marts)]
-    for (r, k), values in ACCEPTED.items():
-        if r in marts and rel.has(r):
-            parts.append(_row("accepted_values", r, k, F.count(F.lit(1)), _accepted(rel, r, k, values)))
-    return _with_status(reduce(DataFrame.unionByName, parts))
+    return _with_status(_row_facts(rel, marts).select(F.inline("facts")).where("check_type <> 'rows'"))
 
 
 def quality_report(rel: Relations) -> DataFrame:

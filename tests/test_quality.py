@@ -1,7 +1,13 @@
 """Each check catches a planted fault in rows built here, and passes clean input."""
 
+from pyspark.sql import functions as F
+
 from crashlake.operators import quality as Q
 from crashlake.operators.marts import casualty_with_crash, mart_casualty_demographics, mart_vehicle_analysis, units_with_crash
+from crashlake.operators.staging import stg_casualty, stg_crash, stg_units
+from crashlake.plans.layers import Layers
+from crashlake.schemas import SPECS
+from crashlake.sources.landing import Landing
 
 
 def _crash(spark, rows):
@@ -71,3 +77,29 @@ def test_orphan_casualty_kept_with_null_year_and_dropped_from_vehicles(spark):
                                   "rolled_over boolean, caught_fire boolean, is_towing boolean")
     rows = mart_vehicle_analysis(units_with_crash(units, crash)).collect()
     assert [(r.total_units_involved, r.dui_involved_units, r.towing_count) for r in rows] == [(1, 1, 1)]
+
+
+def test_report_counts_what_each_check_finds(spark, data_dir):
+    lay = Layers(Landing(spark, f"{data_dir}/sf0.001"))
+    raw = {spec.raw_table: lay.raw(table_type) for table_type, spec in SPECS.items()}
+    # Made-up faults: every crash twice, half of the units without their crash, a casualty of an unknown type.
+    crash = stg_crash(raw["raw_crash"])
+    units, casualty = stg_units(raw["raw_units"]), stg_casualty(raw["raw_casualty"])
+    rel = Q.Relations({**raw, "stg_crash": crash.union(crash.where("report_id > '2018'")), "stg_units": units.withColumn("report_id", F.when(F.col("unit_number") == 1, F.lit("none")).otherwise(F.col("report_id"))),
+                       "stg_casualty": casualty.withColumn("casualty_type", F.when(F.col("casualty_type") == "Rider", "Flyer").otherwise(F.col("casualty_type")))})
+    found = {(r.check_type, r.relation, r.column_name): r.failures for r in Q.staging_checks(rel).collect()}
+    expected = {("not_null", r.relation, r.column_name): r.failures for r in Q.check_not_null(rel, Q.STAGING_RELATIONS).collect()}
+    expected |= dict.fromkeys((k for k in found if k[0] != "not_null"), 0)
+    expected["unique", "stg_crash", "report_id"] = Q.check_unique(rel["stg_crash"]).count()
+    for r in Q.check_accepted_values(rel, {k: v for k, v in Q.ACCEPTED.items() if k[0] in Q.STAGING_RELATIONS}).collect():
+        expected["accepted_values", r.relation, r.column_name] += 1
+    for r in Q.check_relationships(rel).collect():
+        expected["relationships", r.relation, "report_id"] += r.n
+    for r in Q.check_composite_key(rel).collect():
+        expected["composite_key", r.relation, None] += 1
+    for r in Q.check_counts_reconcile(rel).collect():
+        expected["counts_reconcile", r.relation, None] += 1
+    expected["single_release", "consolidate_crash", None] = Q.check_single_release(rel["raw_crash"]).count()
+    expected["units_per_crash", "stg_units", None] = Q.check_units_per_crash(rel["stg_units"], rel["stg_crash"]).count()
+    assert found == expected
+    assert {k[0] for k, n in found.items() if n} >= {"unique", "accepted_values", "relationships", "composite_key", "counts_reconcile"}
