@@ -264,6 +264,14 @@ def yearly_crash_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.yearly_crash_counts(layers(spark, root).stg_crash)
 
 
+def rolling_year_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return R.rolling_year_outcomes(layers(spark, root).stg_crash)
+
+
+def crashes_by_weekday_and_hour(spark: SparkSession, root: str) -> DataFrame:
+    return R.crashes_by_weekday_and_hour(layers(spark, root).stg_crash)
+
+
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     mart = _mart(spark, root, "mart_crash_severity_trends")
     if mart.isEmpty():

@@ -14,6 +14,9 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlake.functions.numbers import round_half_away
+from crashlake.functions.text import trim_white
+
 log = logging.getLogger(__name__)
 
 c = F.col
@@ -127,3 +130,51 @@ def yearly_crash_counts(stg_crash: DataFrame) -> DataFrame:
         "crash_year", "total_crashes", "total_fatalities",
         (c("total_crashes") == lowest).alias("is_lowest"),
     )
+
+
+def rolling_year_outcomes(stg_crash: DataFrame) -> DataFrame:
+    """Crashes and outcomes of each severity over the twelve months that end with each month.
+
+    Every month from the first to the last crash has a row for every severity. The first eleven have no totals, since
+    twelve months are not there yet. ``change_pct`` compares with the same months a year earlier.
+    """
+    known = stg_crash.where(c("csef_severity").isNotNull() & c("crash_month").between(1, 12) & c("crash_year").isNotNull())
+    month = (c("crash_year") * 12 + c("crash_month") - 1).alias("month")
+    monthly = known.groupBy("csef_severity", month).agg(F.count(F.lit(1)).alias("total_crashes"), *(_sum0(s) for s in SEVERITY_TYPES))
+    # One row for each severity and month: all of them meet in one partition to find the span.
+    span = Window.partitionBy()
+    spans = monthly.select("csef_severity", F.min("month").over(span).alias("first"), F.max("month").over(span).alias("last")).distinct()
+    months = spans.select("csef_severity", "first", F.explode(F.sequence("first", "last")).alias("month"))
+    order = Window.partitionBy("csef_severity").orderBy("month")
+    year = order.rowsBetween(-11, 0)
+    totals = ("total_crashes", *SEVERITY_TYPES)
+    rolled = months.join(monthly, ["csef_severity", "month"], "left").select(
+        "csef_severity", "month", *(F.when(c("month") >= c("first") + 11, F.coalesce(F.sum(t).over(year), F.lit(0))).alias(t) for t in totals)
+    ).withColumn("previous_crashes", F.lag("total_crashes", 12).over(order))
+    change = F.try_divide((c("total_crashes") - c("previous_crashes")).cast("double") * 100.0, c("previous_crashes").cast("double"))
+    return rolled.select(
+        F.floor(c("month") / 12).cast("int").alias("crash_year"), (c("month") % 12 + 1).cast("int").alias("crash_month"), "csef_severity",
+        *totals, "previous_crashes", round_half_away(change, 2).alias("change_pct"),
+    )
+
+
+# A date as yyyy-mm-dd or dd/mm/yyyy, one space and hh:mm, which no further digit follows.
+_MOMENT = r"^(?:([0-9]{4})-([0-9]{2})-([0-9]{2})|([0-9]{2})/([0-9]{2})/([0-9]{4})) ([01][0-9]|2[0-3]):[0-5][0-9](?![0-9])"
+
+
+def crashes_by_weekday_and_hour(stg_crash: DataFrame) -> DataFrame:
+    """Crashes by weekday (1 is Monday) and hour, read from the text of date and time.
+
+    Crashes whose text is missing or holds no real date and time share the row without weekday and hour.
+    """
+    text = trim_white("crash_date_time")
+
+    def part(*groups: int) -> Column:
+        return F.concat_ws("-", *(F.regexp_extract(text, _MOMENT, g) for g in groups))
+
+    date = F.coalesce(part(1, 2, 3).try_cast("date"), part(6, 5, 4).try_cast("date"))
+    hour = F.when(date.isNotNull(), F.regexp_extract(text, _MOMENT, 7).try_cast("int"))
+    return stg_crash.select((F.weekday(date) + 1).alias("weekday"), hour.alias("hour"), "csef_severity").groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("total_crashes"), F.count_if(c("csef_severity") == "4: Fatal").alias("fatal_crashes"),
+        F.count_if(c("csef_severity") == "3: SI").alias("serious_injury_crashes"),
+    )

@@ -54,15 +54,15 @@ def ingest_releases(landing: Landing, store: Workspace, releases: Releases | Non
         if not releases.is_used(table_type):
             log.warning("no release files to process for %s; skipping", table_type)
             continue
-        candidates = _candidates(landing, releases, table_type, crash)
-        rows_before = candidates.count()
+        read, written = Observation(f"{spec.raw_table}_read"), Observation(f"{spec.raw_table}_rows")
+        candidates = _candidates(landing, releases, table_type, crash).observe(read, F.count(F.lit(1)).alias("n"))
         # A key column that no file has can't tell rows apart; without any, whole rows are compared.
         absent = [k for k in spec.keys if k not in landing.landed_rows(table_type).columns]
         first = dedup_on_available_keys(candidates.drop(*absent), spec)
         deduped = first.select(*(F.lit(None).cast("string").alias(k) if k in absent else k for k in spec.all_columns))
-        written = Observation(f"{spec.raw_table}_rows")
         stored = store.save(deduped.observe(written, F.count(F.lit(1)).alias("n")), spec.raw_table)
-        rows_after = int(written.get["n"])
+        # Both counts come from the run that wrote the table. Spark reports none where it knows there are no rows.
+        rows_before, rows_after = (int(counted.get.get("n") or 0) for counted in (read, written))
         loaded = stored.count()
         log.info("%s: %d rows -> %d rows (%d duplicates removed), %d loaded",
                  table_type, rows_before, rows_after, rows_before - rows_after, loaded)
