@@ -32,7 +32,10 @@ def run_all(landing: Landing, store: Workspace) -> DataFrame:
 
 
 def table_fingerprints(store: Workspace, tables: tuple[str, ...] = STORED_TABLES) -> DataFrame:
-    """``(table_name, row_count, fingerprint)``: an order-independent digest of each stored table."""
+    """``(table_name, row_count, fingerprint)``: an order-independent digest of each stored table.
+
+    Row hashes are summed exactly, so repeated rows count as often as they occur.
+    """
     parts = []
     for name in tables:
         if not store.exists(name):
@@ -40,6 +43,6 @@ def table_fingerprints(store: Workspace, tables: tuple[str, ...] = STORED_TABLES
         df = store.load(name)
         parts.append(df.agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.bit_xor(F.xxhash64(*[F.col(c) for c in sorted(df.columns)])).alias("fingerprint"),
+            F.sum(F.xxhash64(*[F.col(c) for c in sorted(df.columns)]).cast("decimal(20,0)")).alias("fingerprint"),
         ).select(F.lit(name).alias("table_name"), "row_count", "fingerprint"))
     return reduce(DataFrame.unionByName, parts)
