@@ -29,6 +29,8 @@ DEPTH = 5
 #: Ends each text; no UTF-8 text holds this byte.
 END = 0xFF
 BLOCK_BYTES = 28 << 20
+#: About so many strings are mixed at once.
+CHUNK_STRINGS = 1_000_000
 _LOWER = text.lowered()
 
 
@@ -126,59 +128,135 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _log_gamma(z: Column) -> Column:
+def _log_gamma(z: np.ndarray) -> np.ndarray:
     """By Stirling's series at ``z + 8``."""
     far = z + 8
-    series = (far - 0.5) * F.log(far) - far + 0.9189385332046727 + 1 / (12 * far) - 1 / (360 * far * far * far)
-    product = z
+    series = (far - 0.5) * np.log(far) - far + 0.9189385332046727 + 1 / (12 * far) - 1 / (360 * far**3)
+    product = z.copy()
     for i in range(1, 8):
-        product = product * (z + i)
-    return series - F.log(product)
+        product *= z + i
+    return series - np.log(product)
 
 
-def _estimated(nodes: DataFrame, leaf: bool) -> DataFrame:
-    """Add each node's estimate, its weight against longer contexts, and the log of the mixed probability of its data."""
-    zeros, ones = F.col("zeros"), F.col("ones")
+def _estimated(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's estimate, its weight against longer contexts, and the log of the mixed probability of its data."""
     own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - 1.1447298858494002
-    nodes = nodes.withColumn("own", own).withColumn("estimate", (ones + 0.5) / (zeros + ones + 1))
-    if leaf:
-        return nodes.select("context", "node", "zeros", "ones", "estimate", F.lit(1.0).alias("weight"), F.col("own").alias("mixed"))
-    gap = F.col("longer") - F.col("own")
-    mixed = F.greatest("longer", "own") + F.log1p(F.exp(-F.abs(gap))) - 0.6931471805599453
-    return nodes.select("context", "node", "zeros", "ones", "estimate", (1 / (1 + F.exp(F.least(gap, F.lit(700.0))))).alias("weight"), mixed.alias("mixed"))
+    estimate = (ones + 0.5) / (zeros + ones + 1)
+    if longer is None:
+        return estimate, np.ones(len(own)), own
+    return estimate, 1 / (1 + np.exp(np.minimum(longer - own, 700.0))), np.logaddexp(longer, own) - np.log(2.0)
 
 
-def _by_context(strings: DataFrame) -> DataFrame:
-    """Add ``context`` and ``byte``, the last one, and bring each context's strings together."""
-    return strings.select("*", F.expr("shiftright(string, 8)").alias("context"), (F.col("string") % 256).alias("byte")).repartition("context")
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal numbers begin."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def deep_chances(strings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Mix the contexts of two bytes and more.
+
+    The strings hold all those that share their last two context bytes. Returns,
+    for each string and each of the eight decisions on its last byte, the chance
+    of a one; and the nodes of one context byte: which, zeros, ones, and the log
+    probability that longer contexts give to their data.
+    """
+    back = np.zeros(len(strings), np.int64)
+    for place in range(1, DEPTH + 1):
+        back = back << 8 | (strings >> 8 * place & 0xFF)
+    byte, chances, tops = strings & 0xFF, np.empty((len(strings), 8)), []
+    for place in range(8):
+        # In this order the nodes of every depth are runs, and each holds those of the next depth.
+        keys = (1 << place | byte >> 8 - place) << 8 * DEPTH | back
+        order = np.argsort(keys)
+        keys, one = keys[order], (byte[order] >> 7 - place & 1).astype(bool)
+        starts = _firsts(keys)
+        held = np.diff(np.append(starts, len(keys)))
+        keys = keys[starts]
+        zeros, ones = (np.add.reduceat(np.where(x, counts[order], 0), starts).astype(np.float64) for x in (~one, one))
+        chance, _, mixed = _estimated(zeros, ones, None)
+        leaf = np.arange(len(keys))
+        for depth in reversed(range(1, DEPTH)):
+            keys = keys >> 8
+            starts = _firsts(keys)
+            parent = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+            keys, leaf = keys[starts], parent[leaf]
+            zeros, ones, longer = (np.add.reduceat(x, starts) for x in (zeros, ones, mixed))
+            if depth > 1:
+                estimate, weight, mixed = _estimated(zeros, ones, longer)
+                chance = (weight * estimate)[leaf] + (1 - weight)[leaf] * chance
+        chances[order, place] = np.repeat(chance, held)
+        tops.append((keys, zeros, ones, longer))
+    return chances, [np.concatenate(x) for x in zip(*tops, strict=True)]
+
+
+def _deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply ``deep_chances`` to strings that come ordered by ``near``, their last two context bytes."""
+
+    def mixed(strings: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        chances, (node, zeros, ones, longer) = deep_chances(strings, counts)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(strings) + 1) * 8, pa.int32()), pa.array(chances.ravel()))
+        own, tops = [pa.array(strings), lists], [pa.array(node), pa.array(zeros), pa.array(ones), pa.array(longer)]
+        names = ["string", "chances", "node", "zeros", "ones", "longer"]
+        for first in range(0, len(strings), 50_000):
+            part = [x.slice(first, 50_000) for x in own]
+            yield pa.RecordBatch.from_arrays(part + [pa.nulls(len(part[0]), x.type) for x in tops], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(node), x.type) for x in own] + tops, names)
+
+    held, size = [], 0
+    for batch in batches:
+        held.append([batch.column(x).to_numpy() for x in ("near", "string", "n")])
+        size += len(batch)
+        if size >= CHUNK_STRINGS:
+            near, strings, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+            # The last pair of bytes may go on in the next batch.
+            whole = int(np.searchsorted(near, near[-1]))
+            if whole:
+                yield from mixed(strings[:whole], counts[:whole])
+            held, size = [[near[whole:], strings[whole:], counts[whole:]]], len(near) - whole
+    if size:
+        _, strings, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+        yield from mixed(strings, counts)
+
+
+def _shallow(top: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each node of one context byte, the chance that short contexts give to a one, and the weight of longer ones."""
+    node, zeros, ones, longer = (top.column(x).to_numpy() for x in ("node", "zeros", "ones", "longer"))
+    estimate, weight, mixed = _estimated(zeros, ones, longer)
+    place = node >> 8
+    root = [np.bincount(place, x, 256) for x in (zeros, ones, mixed)]
+    first, sure, _ = _estimated(*root)
+    known, rest = np.zeros(1 << 16), np.zeros(1 << 16)
+    known[node] = (sure * first)[place] + (1 - sure)[place] * weight * estimate
+    rest[node] = (1 - sure)[place] * (1 - weight)
+    return known, rest
 
 
 def string_probabilities(counts: DataFrame) -> DataFrame:
     """For each ``string``, the log10 probability of its last byte after the others.
 
     ``counts``: ``string`` and ``n``, how often training texts hold it, maybe never.
+    Strings are dealt out once, by their last two context bytes: all longer
+    contexts are then in one place. The nodes of one context byte are at most
+    65,280, whatever the corpus, and go to every task.
     """
-    # The eight binary decisions of a byte are made only where its context's strings are: moving them would take eight times the room.
-    cut = _by_context(counts).withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(7))))
-    cut = cut.select("context", "n", F.expr("cast(shiftleft(1L, place) + shiftright(byte, 8 - place) as int)").alias("node"), F.expr("shiftright(byte, 7 - place) % 2").alias("bit"))
-    level = cut.groupBy("context", "node").agg(F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"), F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
-    levels = [stored(_estimated(level, True), "contexts")]
-    for depth in reversed(range(DEPTH)):
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
-        level = levels[-1].groupBy(shorter, "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("longer"))
-        levels.append(stored(_estimated(level, False), "contexts"))
-    known = levels.pop().select("context", "node", (F.col("weight") * F.col("estimate")).alias("sure"), (1 - F.col("weight")).alias("rest"))
-    for depth in range(1, DEPTH + 1):
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))
-        above = known.select(F.col("context").alias("shorter"), "node", "sure", "rest")
-        joined = levels.pop().withColumn("shorter", shorter).join(above, ["shorter", "node"])
-        known = joined.select("context", "node", (F.col("sure") + F.col("rest") * F.col("weight") * F.col("estimate")).alias("sure"), (F.col("rest") * (1 - F.col("weight"))).alias("rest"))
-    ones = known.groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("node", "sure"))).alias("ones"))
-    value = F.lit(0.0)
-    for place in range(8):
-        one = F.col("ones")[F.expr(f"cast({1 << place} + shiftright(byte, {8 - place}) as int)")]
-        value = value + F.log10(F.when(F.expr(f"shiftright(byte, {7 - place}) % 2 = 1"), one).otherwise(1 - one))
-    return _by_context(counts.select("string")).join(ones, "context").select("string", value.alias("value"))
+    near = F.expr("cast(shiftright(string, 8) & 65535 as int)").alias("near")
+    dealt = counts.select(near, "string", "n").repartition("near").sortWithinPartitions("near")
+    deep = stored(dealt.mapInArrow(_deep, "string long, chances array<double>, node long, zeros double, ones double, longer double"), "contexts")
+    top = deep.where("node is not null").groupBy("node").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "longer")))
+    known, rest = _shallow(top.toArrow())
+
+    def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strings = batch.column("string").to_numpy()
+            chances = batch.column("chances").flatten().to_numpy().reshape(-1, 8)
+            value = np.zeros(len(strings))
+            for place in range(8):
+                node = (1 << place | (strings & 0xFF) >> 8 - place) << 8 | (strings >> 8 & 0xFF)
+                one = known[node] + rest[node] * chances[:, place]
+                value += np.log10(np.where(strings >> 7 - place & 1, one, 1 - one))
+            yield pa.RecordBatch.from_arrays([batch.column("string"), pa.array(value)], ["string", "value"])
+
+    return deep.where("string is not null").select("string", "chances").mapInArrow(valued, "string long, value double")
 
 
 class Lookup:
