@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from crashlake.llm import text
 from crashlake.llm.storage import stored
 
-#: Bytes of context.
-DEPTH = 5
+#: Bytes of context. A string of one more fits a number with a bit to spare.
+DEPTH = 6
 #: Ends each text; no UTF-8 text holds this byte.
 END = 0xFF
 BLOCK_BYTES = 28 << 20
