@@ -20,12 +20,18 @@ from crashlake.llm.graph import components, least_reached
 from crashlake.llm.storage import stored
 
 #: Codewords for either half; a filter is one of each.
-CODEWORDS = 24
+CODEWORDS = 160
 #: How far along a filter's direction a vector must reach, in standard deviations
-#: of a random vector's reach. A vector passes about one filter in fifteen.
-REACH = 1.5
+#: of a random vector's reach. A vector passes about 60 of the 25,600 filters. Two
+#: unrelated ones share 0.2 at most on average; of those with a cosine of 0.93, 98 % share one.
+REACH = 2.8
+#: Vectors of fewer dimensions all pass one filter, so that all pairs are compared:
+#: too few directions differ there for filters to tell vectors apart.
+LEAST_DIMENSIONS = 32
 #: Vectors that share a filter are compared in blocks of about this size.
 BLOCK = 1500
+#: Names what is compared at once: two blocks of a filter, or one with itself.
+GROUP = ["kind", "size", "filter", "one", "two"]
 
 
 @lru_cache(maxsize=4)
@@ -34,14 +40,26 @@ def _codewords(size: int) -> np.ndarray:
     return words / np.linalg.norm(words, axis=1, keepdims=True)
 
 
-def passed_filters(units: np.ndarray) -> np.ndarray:
-    """For each vector of length one, a row that tells which filters it passes."""
-    half = max(units.shape[1] // 2, 1)
-    one = units[:, :half] @ _codewords(half).T
-    rest = units.shape[1] - half
-    two = units[:, half:] @ _codewords(rest).T if rest else np.zeros((len(units), CODEWORDS))
-    passed = one[:, :, None] + two[:, None, :] >= REACH / np.sqrt(half)
-    return passed.reshape(len(units), CODEWORDS * CODEWORDS)
+def passed_filters(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The filters that vectors of length one pass, as pairs of a vector's row and a filter."""
+    size = units.shape[1]
+    if size < LEAST_DIMENSIONS:
+        return np.arange(len(units)), np.zeros(len(units), np.int64)
+    half = size // 2
+    least = REACH / np.sqrt(half)
+    one, two = units[:, :half] @ _codewords(half).T, units[:, half:] @ _codewords(size - half).T
+    order = np.argsort(-two, axis=1)
+    two = np.take_along_axis(two, order, axis=1)
+    # Each first codeword goes down the sorted second ones for as long as both together reach far enough.
+    row, first = np.nonzero(one + two[:, :1] >= least)
+    passed = [(row, first * CODEWORDS + order[row, 0])]
+    for rank in range(1, CODEWORDS):
+        on = one[row, first] + two[row, rank] >= least
+        row, first = row[on], first[on]
+        if not len(row):
+            break
+        passed.append((row, first * CODEWORDS + order[row, rank]))
+    return np.concatenate([x for x, _ in passed]), np.concatenate([x for _, x in passed])
 
 
 def _units(column: pa.Array, size: int) -> np.ndarray:
@@ -58,29 +76,61 @@ def _filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.filter(pa.array(sizes == size))
             for first in range(0, len(part), 2000):
                 rows = part.slice(first, 2000)
-                vector, which = np.nonzero(passed_filters(_units(rows.column("vector"), int(size))))
+                vector, which = passed_filters(_units(rows.column("vector"), int(size)))
                 yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(vector)), pa.array(which.astype(np.int32))], ["node", "filter"])
 
 
+def _share_earlier(units: np.ndarray, which: int) -> np.ndarray:
+    """Which pairs of vectors pass a common filter before ``which``."""
+    row, passed = passed_filters(units)
+    row, passed = row[passed < which], passed[passed < which]
+    filters, column, held = np.unique(passed, return_inverse=True, return_counts=True)
+    common = held[column] > 1
+    before = np.zeros((len(units), len(filters)), np.float32)
+    before[row[common], column[common]] = 1
+    before = before[:, held > 1]
+    return before @ before.T > 0
+
+
+def _linked(group: pa.RecordBatch, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """The vectors of a group that have links, how many, and the least vector that each one's links reach."""
+    units = _units(group.column("vector"), group.column("size")[0].as_py())
+    linked = units @ units.T >= least
+    np.fill_diagonal(linked, False)
+    if group.column("one")[0] != group.column("two")[0]:
+        block = group.column("block").to_numpy()
+        linked &= block[:, None] != block[None, :]
+    some = np.flatnonzero(linked.any(axis=1))
+    if not len(some):
+        return None
+    # A pair that shares several filters counts at the first of them.
+    linked = linked[np.ix_(some, some)] & ~_share_earlier(units[some], group.column("filter")[0].as_py())
+    nodes, copies = group.column("node").to_numpy()[some], group.column("copies").to_numpy()[some]
+    return nodes, linked @ copies, nodes[least_reached(linked)]
+
+
 def compared(least: float):
-    """Compare the vectors of one filter, or two blocks of them."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        size, which = table.column("size")[0].as_py(), table.column("filter")[0].as_py()
-        nodes, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        one, two = table.column("one")[0].as_py(), table.column("two")[0].as_py()
-        block = table.column("block").to_numpy()
-        units = _units(table.column("vector"), size)
-        linked = units @ units.T >= least
-        np.fill_diagonal(linked, False)
-        if one != two:
-            linked &= block[:, None] != block[None, :]
-        some = np.flatnonzero(linked.any(axis=1))
-        linked, nodes, copies = linked[np.ix_(some, some)], nodes[some], copies[some]
-        # A pair that shares several filters counts at the first of them.
-        before = passed_filters(units[some])[:, :which].astype(np.float32)
-        linked &= before @ before.T == 0
-        return pa.table({"node": nodes, "links": linked @ copies, "root": nodes[least_reached(linked)] if len(nodes) else nodes})
+    """Compare the vectors of each group; rows come ordered by group."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+            groups = (rows.slice(a, b - a) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True) if b - a > 1)
+            found = [x for x in (_linked(group, least) for group in groups) if x]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["node", "links", "root"])
+
+        held = None
+        for batch in batches:
+            rows = pa.concat_batches([held, batch]) if held else batch
+            if not len(rows):
+                continue
+            keys = np.stack([rows.column(x).to_numpy() for x in GROUP])
+            starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+            yield from links(rows, starts)
+            # The last group may go on in the next batch.
+            held = rows.slice(starts[-1])
+        if held:
+            yield from links(held, np.array([0, len(held)]))
 
     return compare
 
@@ -98,19 +148,18 @@ def vector_links(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """
     value = F.col("embedding").cast("array<double>")
     usable = F.coalesce(F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(value, lambda x: x != 0) & F.col("label").isNotNull(), F.lit(False))
-    rows = vectors.select("vec_id", F.when(usable, F.xxhash64("label", "embedding")).alias("node"), "label", F.col("embedding").alias("vector"))
-    nodes = rows.where("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"))
+    rows = vectors.select("vec_id", F.when(usable, F.xxhash64("label", "embedding")).alias("node"), F.xxhash64("label").alias("kind"), F.col("embedding").alias("vector"))
+    nodes = rows.where("node is not null").groupBy("node").agg(F.first("kind").alias("kind"), F.first("vector").alias("vector"), F.count("*").alias("copies"))
     nodes = stored(nodes.withColumn("size", F.size("vector")), "vectors")
-    filters = stored(nodes.mapInArrow(_filtered, "node long, filter int"), "filters").join(nodes.select("node", "label", "size"), "node")
-    bucket = ["label", "size", "filter"]
+    filters = stored(nodes.mapInArrow(_filtered, "node long, filter int"), "filters").join(nodes.select("node", "kind", "size"), "node")
+    bucket = GROUP[:3]
     blocks = filters.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Each block meets every other one and itself.
     placed = filters.join(blocks, bucket).withColumn("block", F.pmod("node", "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meeting = placed.select(*bucket, "node", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    group = [*bucket, "one", "two"]
     ready = meeting.join(nodes.select("node", "vector", "copies"), "node")
-    found = stored(ready.groupBy(*group).applyInArrow(compared(least), "node long, links long, root long"), "links")
+    found = stored(ready.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(compared(least), "node long, links long, root long"), "links")
     groups = components(found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = nodes.select("node", "copies").join(links, "node", "left").join(groups, "node", "left")

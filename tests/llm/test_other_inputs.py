@@ -51,3 +51,28 @@ def test_links_are_those_of_all_pairs(spark):
     assert sum(x.n_links for x in found.values()) >= 0.98 * sum(expected.values())
     assert found[300].component_id == 0 and not found[300].kept
     assert all(found[i].n_links == 0 and found[i].kept for i in range(301, 307))
+
+
+def test_filters_part_unrelated_vectors_and_join_near_ones():
+    """Fewer comparisons than all pairs, and few links lost, at several dimensions."""
+    draw = np.random.default_rng(6)
+    for size in (32, 64, 65, 384):
+        one = draw.standard_normal((1500, size))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        aside = draw.standard_normal((1500, size))
+        aside -= (aside * one).sum(axis=1, keepdims=True) * one
+        two = 0.93 * one + np.sqrt(1 - 0.93**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        passed = [set(zip(*map(np.ndarray.tolist, vector_links.passed_filters(x)))) for x in (one, two)]
+        assert len({row for row, _ in passed[0] & passed[1]}) >= 0.95 * 1500
+        held = np.array(list(Counter(which for _, which in passed[0]).values()), float)
+        assert (held * (held - 1)).sum() / (1500 * 1499) < 0.2
+
+
+def test_short_vectors_are_all_compared(spark):
+    vectors = [(i, [float(np.cos(i / 9)), float(np.sin(i / 9)), 0.5][: 2 + i % 2], 1) for i in range(80)]
+    expected = Counter()
+    for i, v, _ in vectors:
+        expected[i] += sum(i != j and len(v) == len(w) and np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w) >= 0.93 for j, w, _ in vectors)
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int")
+    assert {x.vec_id: x.n_links for x in vector_links.vector_links(table).collect()} == expected
+    assert vector_links.vector_links(table.limit(0)).count() == 0
