@@ -13,7 +13,7 @@ word counts ever have to fit into one machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from crashlake.llm import text
 from crashlake.llm.storage import stored
 
-#: Bytes of context. A string of one more fits a number with a bit to spare.
-DEPTH = 6
+#: Bytes of context; six at most, so that a string of one more fits a number with a bit to spare.
+DEPTH = 5
 #: Ends each text; no UTF-8 text holds this byte.
 END = 0xFF
 BLOCK_BYTES = 28 << 20
@@ -95,24 +95,29 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert((words >> np.uint64(2)).view(np.int64), ends, 1), firsts + np.arange(len(firsts))
 
 
+def _tallied(parts: list[pa.RecordBatch], numbered: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different strings or words of a block's texts, and how often training texts hold them."""
+    counter = Counter()
+    for part in parts:
+        learnt = part.column("learnt").to_numpy(zero_copy_only=False).astype(np.int64)
+        for row, data, offsets in text.text_runs(part.column("text")):
+            values, firsts = numbered(data, offsets)
+            counter.add(values << 1 | np.repeat(learnt[row : row + len(offsets) - 1], np.diff(firsts)))
+    return counter.total()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack texts, and count what each pack holds."""
     held, size, number = [], 0, TaskContext.get().partitionId() << 32
 
     def packed() -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))) as out:
             for part in held:
                 out.write_batch(part)
-        strings, words = Counter(), Counter()
-        for part in held:
-            learnt = part.column("learnt").to_numpy(zero_copy_only=False).astype(np.int64)
-            for row, data, offsets in text.text_runs(part.column("text")):
-                for counter, (values, firsts) in ((strings, byte_strings(data, offsets)), (words, _words(data, offsets))):
-                    counter.add(values << 1 | np.repeat(learnt[row : row + len(offsets) - 1], np.diff(firsts)))
         arrays = [pa.array([number], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())]
-        for counter in (strings, words):
-            values, counts = counter.total()
+        for numbered in (byte_strings, _words):
+            values, counts = _tallied(held, numbered)
             arrays += [pa.array([values], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))]
         return pa.RecordBatch.from_arrays(arrays, ["block", "texts", "strings", "string_counts", "words", "word_counts"])
 
@@ -285,12 +290,15 @@ def _scored(packs: pa.Table, answers: pa.Table) -> pa.Table:
     first = answers.column("first").to_numpy()
     order = np.argsort(keys[~is_word])
     strings, chances = Lookup(keys[~is_word][order]), values[~is_word][order]
-    own, counts = packs.column("words")[0].values.to_numpy(), packs.column("word_counts")[0].values.to_numpy().astype(np.float64)
+    texts = list(pa.ipc.open_stream(packs.column("texts")[0].as_buffer()))
+    # Counting a block's words again takes less than moving the counts with the texts.
+    own, counts = _tallied(texts, _words)
+    counts = counts.astype(np.float64)
     at = np.searchsorted(own, keys[is_word])
     new = counts > 0
     counts[at], new[at] = values[is_word], first[is_word] & (values[is_word] > 0)
     words, parts = Lookup(own), []
-    for part in pa.ipc.open_stream(packs.column("texts")[0].as_buffer()):
+    for part in texts:
         for row, data, offsets in text.text_runs(part.column("text")):
             found, firsts = byte_strings(data, offsets)
             score = np.add.reduceat(chances[strings.find(found)], firsts[:-1])
@@ -322,15 +330,14 @@ def score_texts(docs: DataFrame, learnt: Column) -> DataFrame:
     def held(keys: str, counts: str) -> DataFrame:
         return blocks.select("block", F.explode(F.arrays_zip(F.col(keys).alias("key"), F.col(counts).alias("n"))).alias("x")).select("block", "x.key", "x.n")
 
-    strings = held("strings", "string_counts")
-    totals = stored(strings.groupBy("key").agg(F.sum("n").alias("n")).withColumnRenamed("key", "string"), "strings")
-    chances = string_probabilities(totals).withColumnRenamed("string", "key")
-    of_strings = strings.select("block", "key").join(chances, "key").select("block", "key", "value", F.lit(False).alias("word"), F.lit(False).alias("first"))
-    words = held("words", "word_counts")
-    # A word has a row for each block that holds it, and blocks are large.
-    total = words.groupBy("key").agg(F.sum("n").cast("double").alias("value"), F.min("block").alias("least"), F.count("*").alias("blocks")).where("blocks > 1")
-    of_words = words.join(total, "key").select("block", "key", "value", F.lit(True).alias("word"), (F.col("least") == F.col("block")).alias("first"))
-    packs = blocks.select(F.col("block").alias("pack"), "texts", "words", "word_counts")
+    # A string or word has one row for each block that holds it, and blocks are large.
+    totals = stored(held("strings", "string_counts").groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "strings")
+    chances = string_probabilities(totals.select(F.col("key").alias("string"), "n")).withColumnRenamed("string", "key")
+    of_strings = totals.select("key", "blocks").join(chances, "key").select(F.explode("blocks").alias("block"), "key", "value", F.lit(False).alias("word"), F.lit(False).alias("first"))
+    total = held("words", "word_counts").groupBy("key").agg(F.sum("n").cast("double").alias("value"), F.collect_list("block").alias("blocks")).where("size(blocks) > 1")
+    of_words = total.select("key", "value", F.array_min("blocks").alias("least"), F.explode("blocks").alias("block"))
+    of_words = of_words.select("block", "key", "value", F.lit(True).alias("word"), (F.col("least") == F.col("block")).alias("first"))
+    packs = blocks.select(F.col("block").alias("pack"), "texts")
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, word_score double, score double, n_bytes long, new_words long"
     done = stored(packs.groupBy("pack").cogroup(of_strings.union(of_words).groupBy("block")).applyInArrow(_scored, schema), "scores")
     size = done.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))).alias("tokens"), F.sum("new_words").alias("words")).first()
