@@ -29,6 +29,8 @@ DEPTH = 5
 #: Ends each text; no UTF-8 text holds this byte.
 END = 0xFF
 BLOCK_BYTES = 28 << 20
+#: After so many numbers, a counter adds up those that are equal.
+MERGED_NUMBERS = 2_000_000
 #: About so many strings are mixed at once.
 CHUNK_STRINGS = 1_000_000
 _LOWER = text.lowered()
@@ -76,11 +78,16 @@ class Counter:
 
     def __init__(self) -> None:
         self.values, self.counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        self.room = MERGED_NUMBERS
 
     def add(self, values: np.ndarray) -> None:
         found, counts = _distinct(values)
         self.values.append(found)
         self.counts.append(counts)
+        self.room -= len(found)
+        if self.room < 0:
+            values, counts = _tally(self.values, self.counts)
+            self.values, self.counts, self.room = [values], [counts], MERGED_NUMBERS
 
     def total(self) -> tuple[np.ndarray, np.ndarray]:
         """The numbers without their last bit, and how often training texts hold them."""
