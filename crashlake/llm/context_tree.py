@@ -30,7 +30,9 @@ DEPTH = 5
 END = 0xFF
 BLOCK_BYTES = 28 << 20
 #: After so many numbers, a counter adds up those that are equal.
-MERGED_NUMBERS = 2_000_000
+MERGED_NUMBERS = 1_000_000
+#: So many bytes of text are numbered at once; each takes some 60 bytes meanwhile.
+RUN_BYTES = 1 << 20
 #: About so many strings are mixed at once.
 CHUNK_STRINGS = 1_000_000
 _LOWER = text.lowered()
@@ -107,7 +109,7 @@ def _tallied(parts: list[pa.RecordBatch], numbered: Callable[[np.ndarray, np.nda
     counter = Counter()
     for part in parts:
         learnt = part.column("learnt").to_numpy(zero_copy_only=False).astype(np.int64)
-        for row, data, offsets in text.text_runs(part.column("text")):
+        for row, data, offsets in text.text_runs(part.column("text"), RUN_BYTES):
             values, firsts = numbered(data, offsets)
             counter.add(values << 1 | np.repeat(learnt[row : row + len(offsets) - 1], np.diff(firsts)))
     return counter.total()
