@@ -167,5 +167,5 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leave out the documents that repeat a passage of the benchmark; keep all columns of the others."""
-    hit = benchmark_overlap(docs, benchmark).where("n_hit > 0").select(F.col("key").alias("_key")).distinct()
-    return docs.withColumn("_key", row_key()).join(hit, "_key", "left_anti").select(*docs.columns)
+    hit = benchmark_overlap(docs, benchmark).where("n_hit > 0").select("key").distinct()
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(hit, "key", "left_anti").select("row.*")
