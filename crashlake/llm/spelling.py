@@ -5,6 +5,9 @@ apart, one product of two blocks of letter counts gives all squared distances, a
 pairs at distance one or two can differ by a single edit. A word is compared with the words of its own
 cell and the neighbouring ones; a cell holds the words of one length with equal numbers of letters from each of a
 few groups of the alphabet, and a single edit changes these numbers by one letter at most.
+
+Stored words are small files but many rows, and each is sent to several cells. Spark judges by the files and would
+broadcast such tables through the driver, so joins of words ask for a merge.
 """
 
 from __future__ import annotations
@@ -98,11 +101,11 @@ def near_pairs(words: DataFrame) -> DataFrame:
     steps = F.array(*(F.struct(F.lit(kind).alias("kind"), F.array(*map(F.lit, step)).alias("step")) for kind, step in _steps()))
     sent = housed.withColumn("to", F.explode(steps)).select("word", "n", F.zip_with("cell", "to.step", lambda a, b: a + b).alias("cell"), "to.kind")
     sent = sent.where(F.array_min("cell") >= 0)
-    halls = sent.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).join(cells, "cell")
+    halls = sent.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).join(cells.hint("merge"), "cell")
 
     def dealt(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
         """Each block of residents meets each part of those sent to the cell."""
-        placed = rows.join(halls, "cell").withColumn(own, F.pmod(F.xxhash64("word"), own_count).cast("int"))
+        placed = rows.join(halls.hint("merge"), "cell").withColumn(own, F.pmod(F.xxhash64("word"), own_count).cast("int"))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_count) - 1))).select("cell", "block", "part", "kind", "word", "n")
 
     residents = dealt(housed.withColumn("kind", F.lit(_RESIDENT)), "block", "blocks", "part", "parts")
@@ -126,7 +129,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """Follow ``root`` from word to word to its end. A form is more frequent than its word, so there are no circles."""
     while True:
         forms = stored(forms, "forms")
-        ends = forms.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        ends = forms.select(F.col("word").alias("root"), F.col("root").alias("further")).hint("merge")
         if forms.join(ends, "root", "left_semi").isEmpty():
             return forms
         forms = forms.join(ends, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
@@ -143,9 +146,9 @@ def spelling_variants(docs: DataFrame, least_length: int = 6, least_count: int =
     """
     words = stored(word_counts(docs, least_length, least_count), "words")
     near = near_pairs(words).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    known = words.join(near, "word", "left").withColumn("form_n", -F.col("best.less"))
+    known = words.join(near.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.less"))
     common = F.col("form_n") >= ratio * F.col("n")
     known = known.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(common, F.col("best.near")).alias("form"), F.when(common, F.col("form_n")).alias("form_n"))
     known = stored(known, "variants")
     roots = _roots(known.where("form is not null").select("word", F.col("form").alias("root")))
-    return known.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return known.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

@@ -58,3 +58,11 @@ def test_texts_without_words_give_no_rows(spark):
     docs = spark.createDataFrame([(None,), ("",), ("12 34",)], "text string")
     assert spelling.spelling_variants(docs).count() == 0
     assert spelling.spelling_variants(docs.where(F.lit(False))).count() == 0
+
+
+def test_words_are_never_broadcast(spark, tmp_path, capsys):
+    spark.createDataFrame([("letters", 9), ("lettres", 5)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    spelling.near_pairs(spark.read.parquet(str(tmp_path / "words"))).explain()
+    spelling.spelling_variants(spark.createDataFrame([("letters letterz " * 9,)], "text string")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
