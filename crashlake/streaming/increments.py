@@ -28,6 +28,7 @@ from crashlake.operators.releases import Releases, resolve_releases
 from crashlake.schemas import CRASH, ROW_NO, SPECS
 from crashlake.sources.landing import read_release_rows
 from crashlake.sources.store import Workspace
+from crashlake.streaming.landed import arriving_rows
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +78,7 @@ def severity_mart(totals: DataFrame) -> DataFrame:
 
 
 def start_severity_increments(
-    spark: SparkSession, source_dir: str, release_files: DataFrame, store: Workspace, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, release_files: DataFrame, store: Workspace, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Maintain the stored severity mart from Parquet files of crash rows that arrive in ``source_dir``.
 
@@ -86,8 +87,7 @@ def start_severity_increments(
     was and an error is logged. Let the session use the RocksDB state store where there are many crashes for each executor.
     """
     releases = resolve_releases(release_files, warn=False)
-    schema = spark.read.parquet(source_dir).schema
-    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    arriving = arriving_rows(spark, source_dir, files_per_batch)
     changes = crash_claims(arriving, releases).groupBy("report_id").applyInPandasWithState(
         _take_over, "sign int, crash string", f"file_rank int, {ROW_NO} long, crash string", "update", "NoTimeout")
 

@@ -32,6 +32,14 @@ log = logging.getLogger(__name__)
 
 CANDIDATES = "crash_candidates"
 SEVERITY_MART = "mart_crash_severity_trends"
+# A batch takes up to so much of the files that wait, since each batch costs seconds and one file keeps only a core or two busy.
+BATCH_BYTES = 1 << 30
+
+
+def arriving_rows(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of Parquet files as they arrive in a folder, in batches of ``BATCH_BYTES`` or of so many files."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(spark.read.parquet(source_dir).schema).option(*limit).parquet(source_dir)
 
 
 def current_crash(store: Workspace, release_files: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def start_crash_stream(
     store: Workspace,
     checkpoint_dir: str,
     maintain_mart: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over Parquet files of landed crash rows arriving in ``source_dir``.
 
@@ -55,8 +63,7 @@ def start_crash_stream(
     from the current consolidated crashes and stored in the workspace; the
     listing of ``landing`` is read afresh each time.
     """
-    schema = spark.read.parquet(source_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = arriving_rows(spark, source_dir, files_per_batch)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = read_release_rows(batch, SPECS[CRASH])

@@ -12,6 +12,7 @@ from crashlake.schemas import CRASH, SPECS
 from crashlake.sources.landing import read_release_rows
 from crashlake.sources.store import Workspace
 from crashlake.streaming.increments import MART, add_changes, severity_mart, start_severity_increments
+from crashlake.streaming.landed import CANDIDATES, start_crash_stream
 
 from tests.test_releases import _listing
 
@@ -79,3 +80,17 @@ def test_changes_that_cancel_out_leave_totals_as_they_were(spark):
     assert severity_mart(totals).first()[:5] == (2020, "3: SI", 3, 6, None)
     gone = add_changes(totals, spark.createDataFrame([(-1, crash)] * 3, "sign int, crash string"))
     assert gone.count() == 0 and gone.where(F.lit(True)).columns == totals.columns
+
+
+def test_small_files_that_wait_are_taken_in_together(spark):
+    store = Workspace.fresh(spark, "test")
+    for rows in BATCHES:
+        table(spark, rows).coalesce(1).write.mode("append").parquet(store.path("arrivals"))
+    query = start_crash_stream(spark, store.path("arrivals"), None, store, store.path("checkpoint"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    taken = store.load(CANDIDATES)
+    assert [r.batch for r in taken.select("batch").distinct().collect()] == [0]
+    assert taken.count() == sum(map(len, BATCHES))
