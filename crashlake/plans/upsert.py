@@ -128,7 +128,7 @@ def merge_release(landing: Landing, tables: VersionedTables) -> int:
     concerned = F.coalesce(row_year("year").isin(*years) | F.col(SOURCE_FILE).isin(*moved[CRASH]), F.lit(False))
     touched = tables.load(merge.parts, CRASH).where(concerned).select("report_id").union(owned.where(concerned).select("report_id"))
     touched = merge.keep(touched.distinct(), "crashes")
-    decided = consolidate_crash(match_ids(landed, touched, "left_semi"), releases)
+    decided = consolidate_crash(match_ids(owned, touched, "left_semi"), releases)
     different = merge.replace(CRASH, touched, decided.withColumn(PART, part_of(row_year("year"))))
     crash = tables.load(merge.parts, CRASH).select("report_id", PART)
 
@@ -136,7 +136,9 @@ def merge_release(landing: Landing, tables: VersionedTables) -> int:
         rows = landing.rows(table_type)
         named = rows.where(F.col(SOURCE_FILE).isin(*files[table_type])).select("report_id")
         touched = merge.keep(different.select("report_id").union(named).distinct(), f"{table_type}-reports")
-        decided = consolidate_child(match_ids(rows, touched, "left_semi"), releases, table_type, crash)
+        # Whole rows are shuffled to find those touched, so rows of unused files leave before.
+        used = rows.where(F.col(SOURCE_FILE).isin(*_ranks(after, table_type)))
+        decided = consolidate_child(match_ids(used, touched, "left_semi"), releases, table_type, crash)
         merge.replace(table_type, touched, _with_crash_part(decided, crash))
     return tables.publish(merge.parts, releases.plan)
 
