@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.operators.consolidate import (
@@ -28,31 +28,21 @@ from crashlake.plans.ingest import ingest_releases
 from crashlake.schemas import CASUALTY, CRASH, ROW_NO, SOURCE_FILE, SPECS, TABLE_TYPES, UNITS
 from crashlake.sources.landing import Landing
 from crashlake.sources.store import Workspace
-from crashlake.sources.versions import NO_YEAR, PART, Parts, VersionedTables, part_of
+from crashlake.sources.versions import PART, Parts, VersionedTables, part_of
 
 log = logging.getLogger(__name__)
 
 
-def _with_crash_part(children: DataFrame, crash: DataFrame | None) -> DataFrame:
-    """Child rows with the part of their crash."""
-    if crash is None:
-        return children.withColumn(PART, F.lit(NO_YEAR))
-    return match_ids(children, crash, "inner", (PART,))
-
-
 def start_versions(landing: Landing, store: Workspace) -> VersionedTables:
     """Ingest all releases of ``landing`` and store the raw tables as a new version."""
     releases = resolve_releases(landing.release_files())
-    ingest_releases(landing, store, releases)
-    tables, parts, crash = VersionedTables(store), {}, None
+    first = Workspace(landing.spark, store.path(f"ingested/{uuid.uuid4().hex}"))
+    loaded = {r.table_type for r in ingest_releases(landing, first, releases, by_year=True).where("loaded > 0").collect()}
+    tables, parts = VersionedTables(store), {}
     for table_type in TABLE_TYPES:
-        if releases.is_used(table_type):
-            rows = store.load(SPECS[table_type].raw_table)
-            if table_type == CRASH:
-                crash = rows = rows.withColumn(PART, part_of(row_year("year")))
-            else:
-                rows = _with_crash_part(rows, crash)
-            parts |= tables.write(rows, table_type)
+        if table_type in loaded:
+            name = SPECS[table_type].raw_table
+            parts |= tables.written(first.load(name), first.path(name), table_type)
     tables.publish(parts, releases.plan)
     return tables
 
@@ -73,6 +63,19 @@ def changed_years(before: list, after: list) -> set[int]:
     return {year for year in old | new if old.get(year) != new.get(year)}
 
 
+def _near(rows: DataFrame, ids: DataFrame, groups: dict[str, Column]) -> DataFrame:
+    """Rows of the groups that hold any of ``ids``, and all rows without an id.
+
+    Ids alone are compared for this. A join on ids afterwards then shuffles whole rows of these groups only. There are few groups: files, or
+    years of files.
+    """
+    named = rows.where("report_id is not null")
+    held = match_ids(named.select(SOURCE_FILE, ROW_NO, "report_id", *(c.alias(n) for n, c in groups.items())), ids, "left_semi")
+    held = held.select(*groups).distinct().withColumn("_held", F.lit(True))
+    same = [c == F.col(n) for n, c in groups.items()]
+    return rows.join(F.broadcast(held), same, "left").where("_held or report_id is null").select(*rows.columns)
+
+
 class _Merge:
     """One merge: the parts as they change, and a folder for what it stores on the way."""
 
@@ -130,16 +133,16 @@ def merge_release(landing: Landing, tables: VersionedTables) -> int:
     touched = merge.keep(touched.distinct(), "crashes")
     decided = consolidate_crash(match_ids(owned, touched, "left_semi"), releases)
     different = merge.replace(CRASH, touched, decided.withColumn(PART, part_of(row_year("year"))))
-    crash = tables.load(merge.parts, CRASH).select("report_id", PART)
+    crash = tables.load(merge.parts, CRASH).select(SOURCE_FILE, ROW_NO, "report_id", PART)
 
     for table_type in (CASUALTY, UNITS):
         rows = landing.rows(table_type)
         named = rows.where(F.col(SOURCE_FILE).isin(*files[table_type])).select("report_id")
         touched = merge.keep(different.select("report_id").union(named).distinct(), f"{table_type}-reports")
-        # Whole rows are shuffled to find those touched, so rows of unused files leave before.
         used = rows.where(F.col(SOURCE_FILE).isin(*_ranks(after, table_type)))
-        decided = consolidate_child(match_ids(used, touched, "left_semi"), releases, table_type, crash)
-        merge.replace(table_type, touched, _with_crash_part(decided, crash))
+        parents = merge.keep(match_ids(crash, touched, "left_semi"), f"{table_type}-parents")
+        near = _near(used, parents, {"_file": F.col(SOURCE_FILE)})
+        merge.replace(table_type, touched, consolidate_child(near, releases, table_type, parents, (PART,)))
     return tables.publish(merge.parts, releases.plan)
 
 

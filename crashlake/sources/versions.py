@@ -19,7 +19,7 @@ from crashlake.sources.store import Workspace
 PART = "crash_part"
 NO_YEAR = -1
 PARTS_SCHEMA = f"table_type string, {PART} int, folder string"
-_FOLDER = "_part"
+FOLDER = "_part"
 
 Parts = dict[tuple[str, int], str]
 
@@ -64,9 +64,12 @@ class VersionedTables:
     def write(self, rows: DataFrame, table_type: str) -> Parts:
         """Write rows to new folders, one for each crash year that they have."""
         name = f"{SPECS[table_type].raw_table}/{uuid.uuid4().hex}"
-        dealt = rows.withColumn(_FOLDER, F.col(PART)).hint("rebalance", _FOLDER)
-        years = self.store.save(dealt, name, partition_by=[_FOLDER]).select(PART).distinct().collect() if not rows.isEmpty() else []
-        return {(table_type, r[PART]): f"{self.store.path(name)}/{_FOLDER}={r[PART]}" for r in years}
+        dealt = rows.withColumn(FOLDER, F.col(PART)).hint("rebalance", FOLDER)
+        return self.written(self.store.save(dealt, name, partition_by=[FOLDER]), self.store.path(name), table_type) if not rows.isEmpty() else {}
+
+    def written(self, rows: DataFrame, path: str, table_type: str) -> Parts:
+        """The parts of ``rows`` as they are stored at ``path``, in folders by crash year."""
+        return {(table_type, r[PART]): f"{path}/{FOLDER}={r[PART]}" for r in rows.select(PART).distinct().collect()}
 
     def publish(self, parts: Parts, plan: DataFrame) -> int:
         """Put a new version in force; the list of parts is written last."""

@@ -5,10 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from crashlake.operators.consolidate import consolidate_child
 from crashlake.operators.impact import release_impact
+from crashlake.operators.releases import resolve_releases
 from crashlake.plans import upsert
 from crashlake.plans.layers import Layers
-from crashlake.schemas import CASUALTY, CRASH, CRASH_COLUMNS, TABLE_TYPES, UNITS
+from crashlake.schemas import CASUALTY, CRASH, CRASH_COLUMNS, TABLE_TYPES, UNIT_COLUMNS, UNITS
 from crashlake.sources.landing import Landing
 from crashlake.sources.store import Workspace
 
@@ -65,6 +67,25 @@ def test_merge_equals_rebuild_after_any_stop_and_writes_nothing_twice(spark, dat
         assert len({r[1:3] for r in changes if r.table_type == t}) == sum(r.table_type == t for r in changes)
 
 
+def test_child_rows_are_shuffled_once_to_match_and_deduplicate_them(spark):
+    # Made-up units: two without a report id are the same unit, and one has no crash.
+    name = "2021-2024_DATA_SA_Units.csv"
+    data = [(name, 1, "1-A", "1"), (name, 2, "1-A", "01"), (name, 3, None, "7"), (name, 4, None, "7.0"), (name, 5, None, "8"), (name, 6, "2-A", "1")]
+    units = spark.createDataFrame(data, "source_file string, row_no long, report_id string, unit_no string")
+    units = units.select("*", *(F.lit(None).cast("string").alias(c) for c in UNIT_COLUMNS[2:]))
+    crash = spark.createDataFrame([("1-A", 2021), (None, 2022)], "report_id string, part int")
+    releases = resolve_releases(spark.createDataFrame([(name, "raw")], "file_name string, folder string"), warn=False)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = consolidate_child(units, releases, UNITS, crash, ("part",))
+        assert {(r.row_no, r.part) for r in found.collect()} == {(1, 2021), (3, 2022), (5, 2022)}
+        plan = found._jdf.queryExecution().sparkPlan().toString(), found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan[0] and "unit_no" not in "".join(line for line in plan[1].splitlines() if "Exchange hashpartitioning" in line)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_order_changes_are_found():
     assert upsert.reordered({"a": 1, "b": 2, "c": 3}, {"a": 2, "b": 1, "c": 3, "d": 4}) == {"a", "b"}
     assert upsert.reordered({"a": 1, "b": 2}, {"b": 1, "c": 2}) == set()
