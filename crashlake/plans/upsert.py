@@ -131,7 +131,8 @@ def merge_release(landing: Landing, tables: VersionedTables) -> int:
     concerned = F.coalesce(row_year("year").isin(*years) | F.col(SOURCE_FILE).isin(*moved[CRASH]), F.lit(False))
     touched = tables.load(merge.parts, CRASH).where(concerned).select("report_id").union(owned.where(concerned).select("report_id"))
     touched = merge.keep(touched.distinct(), "crashes")
-    decided = consolidate_crash(match_ids(owned, touched, "left_semi"), releases)
+    near = _near(owned, touched, {"_file": F.col(SOURCE_FILE), "_year": row_year("year")})
+    decided = consolidate_crash(match_ids(near, touched, "left_semi"), releases)
     different = merge.replace(CRASH, touched, decided.withColumn(PART, part_of(row_year("year"))))
     crash = tables.load(merge.parts, CRASH).select(SOURCE_FILE, ROW_NO, "report_id", PART)
 

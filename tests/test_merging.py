@@ -86,6 +86,14 @@ def test_child_rows_are_shuffled_once_to_match_and_deduplicate_them(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_only_years_and_files_with_named_reports_are_read_whole(spark):
+    # Made-up crashes.
+    data = [("a", 1, "1-A", "2020"), ("a", 2, "2-A", "2021"), ("a", 3, "3-A", "2021"), ("b", 1, "4-B", "2021"), ("b", 2, None, "2022")]
+    crash = spark.createDataFrame(data, "source_file string, row_no long, report_id string, year string")
+    near = upsert._near(crash, spark.createDataFrame([("2-A",)], "report_id string"), {"_file": F.col("source_file"), "_year": F.col("year")})
+    assert {tuple(r) for r in near.collect()} == {data[1], data[2], data[4]}
+
+
 def test_order_changes_are_found():
     assert upsert.reordered({"a": 1, "b": 2, "c": 3}, {"a": 2, "b": 1, "c": 3, "d": 4}) == {"a", "b"}
     assert upsert.reordered({"a": 1, "b": 2}, {"b": 1, "c": 2}) == set()
