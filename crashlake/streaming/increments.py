@@ -1,6 +1,6 @@
 """Keep the severity mart current from what each stream batch changes.
 
-Spark's state store holds the row that counts for each report id. When an arriving row takes its
+Spark's state store holds the row that counts for each report id, many ids to an entry. When an arriving row takes its
 place, the old crash goes out with sign -1 and the new one comes in with sign 1. The signed crashes of a batch are added to
 totals by year and severity, which also count the values that are not null, so a total can become null
 again and a group can disappear. No batch reads earlier crashes.
@@ -11,7 +11,9 @@ replayed after a stop therefore writes the same totals once more.
 
 from __future__ import annotations
 
+import json
 import logging
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,6 +35,9 @@ from crashlake.streaming.landed import arriving_rows
 log = logging.getLogger(__name__)
 
 MART = "mart_crash_severity_trends"
+# Report ids are dealt over so many entries of the state store, since each entry that a batch touches costs a call of a
+# Python function. A checkpoint holds entries of one number only.
+STATE_ENTRIES = 1 << 13
 _RAW = dict(zip(OUTCOMES, ("total_fats", "total_si", "total_mi", "total_cas")))
 _CRASH = "crash_year int, csef_severity string, dui_crashes int, drug_crashes int, unreadable int, " + ", ".join(f"{o} int" for o in OUTCOMES)
 _GROUP = ("crash_year", "csef_severity")
@@ -51,13 +56,18 @@ def crash_claims(rows: DataFrame, releases: Releases) -> DataFrame:
 
 
 def _take_over(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the first row of a report id in read order; give out what that changes."""
-    old = state.get if state.exists else None
-    rows = [row for frame in frames for row in zip(frame["file_rank"].tolist(), frame[ROW_NO].tolist(), frame["crash"])]
-    first = min([*rows, *([old] if old else [])], key=lambda row: row[:2])
-    if old is None or first[:2] != tuple(old[:2]):
-        state.update(first)
-        yield pd.DataFrame({"sign": [1, -1][: 2 if old else 1], "crash": [first[2], old[2]] if old else [first[2]]})
+    """Keep the first row of each report id in read order; give out what that changes."""
+    first = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    changes = []
+    for frame in frames:
+        for report_id, *row in zip(frame["report_id"], frame["file_rank"].tolist(), frame[ROW_NO].tolist(), frame["crash"]):
+            old = first.get(report_id)
+            if old is None or row[:2] < old[:2]:
+                first[report_id] = row
+                changes += [(1, row[2]), *([(-1, old[2])] if old else [])]
+    if changes:
+        state.update((zlib.compress(json.dumps(first).encode(), 1),))
+        yield pd.DataFrame(changes, columns=["sign", "crash"])
 
 
 def add_changes(totals: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -88,8 +98,9 @@ def start_severity_increments(
     """
     releases = resolve_releases(release_files, warn=False)
     arriving = arriving_rows(spark, source_dir, files_per_batch)
-    changes = crash_claims(arriving, releases).groupBy("report_id").applyInPandasWithState(
-        _take_over, "sign int, crash string", f"file_rank int, {ROW_NO} long, crash string", "update", "NoTimeout")
+    claims = crash_claims(arriving, releases).withColumn("entry", F.pmod(F.xxhash64("report_id"), F.lit(STATE_ENTRIES)))
+    changes = claims.groupBy("entry").applyInPandasWithState(
+        _take_over, "sign int, crash string", "first binary", "update", "NoTimeout")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         before = store.load(f"severity_totals/{batch_id - 1}") if batch_id else None

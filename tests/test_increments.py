@@ -1,7 +1,9 @@
 """The severity mart kept current from changes against the mart built from all rows."""
 
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from crashlake.operators.consolidate import consolidate_crash
@@ -11,7 +13,7 @@ from crashlake.operators.staging import stg_crash
 from crashlake.schemas import CRASH, SPECS
 from crashlake.sources.landing import read_release_rows
 from crashlake.sources.store import Workspace
-from crashlake.streaming.increments import MART, add_changes, severity_mart, start_severity_increments
+from crashlake.streaming.increments import MART, _take_over, add_changes, severity_mart, start_severity_increments
 from crashlake.streaming.landed import CANDIDATES, start_crash_stream
 
 from tests.test_releases import _listing
@@ -82,6 +84,22 @@ def test_changes_that_cancel_out_leave_totals_as_they_were(spark):
     assert gone.count() == 0 and gone.where(F.lit(True)).columns == totals.columns
 
 
+def test_one_state_entry_serves_many_reports():
+    state = SimpleNamespace(exists=False)
+
+    def update(value):
+        state.exists, state.get = True, value
+
+    def changes(*rows):
+        frame = pd.DataFrame(rows, columns=["report_id", "file_rank", "row_no", "crash"])
+        return [tuple(r) for out in _take_over((0,), iter([frame]), state) for r in out.itertuples(index=False)]
+
+    state.update = update
+    assert changes(("1-A", 1, 5, "x"), ("2-A", 1, 6, "y")) == [(1, "x"), (1, "y")]
+    assert changes(("1-A", 1, 5, "x"), ("2-A", 2, 1, "z"), ("3-A", 1, 1, "w")) == [(1, "w")]
+    assert changes(("2-A", 1, 2, "v")) == [(1, "v"), (-1, "y")]
+
+
 def test_small_files_that_wait_are_taken_in_together(spark):
     store = Workspace.fresh(spark, "test")
     for rows in BATCHES:
