@@ -1,5 +1,7 @@
 """The worked example: consolidation, staging and the severity mart on rows built here."""
 
+import re
+
 from crashlake.operators.consolidate import consolidate_crash
 from crashlake.operators.marts import mart_crash_severity_trends
 from crashlake.operators.releases import resolve_releases
@@ -50,3 +52,17 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, consolidate_crash(_crash_rows(spark).coalesce(1), rel).collect()), key=repr)
     many = sorted(map(tuple, consolidate_crash(_crash_rows(spark).repartition(7), rel).collect()), key=repr)
     assert one == many
+
+
+def test_scan_of_whole_crash_rows_is_compiled(spark, scratch_dir, capsys):
+    """The JVM interprets methods above 8,000 bytes, which makes a scan of every column several times slower."""
+    columns = SPECS[CRASH].columns
+    # Made-up rows: one value at the end, only missing-value markers, only nulls.
+    rows = [["f", 1, *[None] * (len(columns) - 1), "POL"], ["f", 2, *["NA"] * len(columns)], ["f", 3, *[None] * len(columns)]]
+    schema = ", ".join(["source_file string", "row_no long", *(f"`{c}` string" for c in columns)])
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/wide_rows")
+    read = read_release_rows(spark.read.parquet(f"{scratch_dir}/wide_rows"), SPECS[CRASH])
+    assert [r.row_no for r in read.collect()] == [1]
+    read.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
